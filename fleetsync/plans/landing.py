@@ -51,7 +51,9 @@ class LandedPulls:
         if resource not in self._decoded:
             spec = get_spec(resource)
             items = self.items.where(F.col("resource") == resource)
-            self._decoded[resource] = decode_records(items, spec)
+            # Decoding is the costly step and feeds both pull states and outputs,
+            # so it is checkpointed once (when a shared folder is configured).
+            self._decoded[resource] = materialize(decode_records(items, spec))
         return self._decoded[resource]
 
     def status(self) -> DataFrame:
@@ -88,6 +90,7 @@ class LandedPulls:
                 "total_count",
                 "requested_at",
             )
+            self._status = materialize(self._status)
         return self._status
 
     def counted_pulls(self) -> DataFrame:
@@ -278,5 +281,3 @@ def unknown_wire_keys(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-_ = materialize

@@ -64,3 +64,13 @@ def fence(df: DataFrame) -> DataFrame:
     from pyspark.sql import functions as F
 
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one job's output or state."""
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir (a shared folder) for jobs that write work files")
+    return f"{root.rstrip('/')}/fleetsync-work/{name}-{uuid.uuid4().hex[:12]}"
