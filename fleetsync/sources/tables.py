@@ -182,7 +182,6 @@ def publish(
     in the same run folder.
     """
     spark = df.sparkSession
-    compression = None if fmt == "csv" else compression
     writer, save = _writer(df, fmt, compression)
     fs = _FS(spark, path)
     runs = _runs(fs, fmt)
