@@ -43,15 +43,23 @@ def _norm(value):
         return value.to_pydatetime()
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-    if isinstance(value, float):
-        return round(value, 4)
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
 
 
+def _key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def _rows(records):
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -72,4 +80,7 @@ def test_report_matches_reference_sql(spark, duck, name):
     assert list(want.columns) == got.columns
     spark_rows = [tuple(r) for r in got.toPandas().astype(object).itertuples(index=False)]
     duck_rows = [tuple(r) for r in want.astype(object).itertuples(index=False)]
-    assert _rows(spark_rows) == _rows(duck_rows)
+    left, right = _rows(spark_rows), _rows(duck_rows)
+    assert len(left) == len(right)
+    for a, b in zip(left, right):
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
