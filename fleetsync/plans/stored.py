@@ -164,7 +164,6 @@ def table_manifest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["current_versions"]
 
 
 def parquet_roundtrip(df: DataFrame, folder: str, codecs=("snappy", "gzip", "zstd", "lz4", "none")) -> DataFrame:
