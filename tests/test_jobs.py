@@ -86,3 +86,17 @@ def _union_find(base):
 def test_identity_components_match_union_find(spark, base):
     got = {(r.kind, r.identifier): (r.component, r.component_size) for r in fleet.vehicle_identity_components(spark, base).collect()}
     assert got == _union_find(base)
+
+
+def test_incremental_refresh_in_csv_matches_parquet(spark, base):
+    lp = landing.LandedPulls.load(spark, base, ["contacts"])
+    results = {}
+    for fmt in ("parquet", "csv"):
+        path = work_folder(spark, f"csv-test-{fmt}")
+        refresh.refresh_table(lp, "contacts", path, RefreshOptions(incremental=True, fmt=fmt))
+        manifest = refresh.refresh_table(lp, "contacts", path, RefreshOptions(incremental=True, fmt=fmt))
+        assert manifest["run_mode"] == "incremental" and manifest["output_format"] == fmt
+        assert (manifest["compression"] is None) == (fmt == "csv")
+        results[fmt] = refresh.published_rows(lp, "contacts", path, fmt)
+    assert results["csv"].exceptAll(results["parquet"]).count() == 0
+    assert results["parquet"].exceptAll(results["csv"]).count() == 0
