@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, configure, read_table
+from ..operators.components import connected_components
+from ..session import configure, read_table
 from .stored import current_vehicles
 
 LEASE_REFERENCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -120,7 +121,7 @@ IDENTIFIER_KINDS = ("lessor_vehicle_number", "vin", "vehicle_id")
 
 
 def identity_edges(tables: list[DataFrame]) -> DataFrame:
-    """Links between identifiers that share a row, as directed pairs both ways."""
+    """Links between identifiers that share a row."""
     rows = None
     for df in tables:
         ids = [F.col(k).cast("string") if k in df.columns else F.lit(None).cast("string") for k in IDENTIFIER_KINDS]
@@ -131,48 +132,22 @@ def identity_edges(tables: list[DataFrame]) -> DataFrame:
     nodes = rows.select(F.array_compact(F.array(*[node(k) for k in IDENTIFIER_KINDS])).alias("ns")).where(F.size("ns") > 0)
     # A star from the first identifier of a row to the others links them all.
     first = nodes.select(F.col("ns")[0].alias("src"), F.explode("ns").alias("dst"))
-    return first.unionByName(first.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return first.distinct()
 
 
-def _label(node):
-    # Components are named by their smallest vehicle number, else their smallest identifier.
+def _ranked(node):
+    """Identifiers in the order in which a component is named: vehicle numbers first, then the smallest."""
     return F.struct((node["kind"] != "lessor_vehicle_number").alias("rank"), node["identifier"].alias("identifier"), node["kind"].alias("kind"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Minimum-label propagation until no label changes; one distributed round per step.
-
-    Rounds are bounded by the component diameter. Labels are checkpointed each
-    round when a shared checkpoint folder is configured, so lineage stays short.
-    """
-    labels = edges.select(F.col("src").alias("node")).distinct().select("node", _label(F.col("node")).alias("label"))
-    spark = edges.sparkSession
-    reliable = checkpoint_dir(spark) is not None
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if reliable:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        if not reliable and labels.is_cached:
-            labels.unpersist()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def vehicle_identity_components_frame(tables: list[DataFrame]) -> DataFrame:
-    labels = connected_components(identity_edges(tables))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select(
+    edges = identity_edges(tables).select(_ranked(F.col("src")).alias("src"), _ranked(F.col("dst")).alias("dst"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select(
         F.col("node.kind").alias("kind"),
         F.col("node.identifier").alias("identifier"),
-        F.col("label.identifier").alias("component"),
+        F.col("component.identifier").alias("component"),
         "component_size",
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -27,24 +29,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data.
+
+    This is ``spark.checkpoint.dir``; where that is unset, a folder beside the warehouse's
+    tables takes its place, since every executor reaches those too.
+    """
     sc = spark.sparkContext
-    getter = getattr(sc, "getCheckpointDir", None)
-    found = getter() if getter else None
-    return found or spark.conf.get("spark.checkpoint.dir", None) or None
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when a shared folder is configured.
+    """Write ``df`` once to the shared folder and go on from the written copy.
 
-    Used where one expensive intermediate (decoded records) feeds several
-    consumers. Without a checkpoint folder the plan is left as it is and the
-    intermediate is recomputed, which is correct but slower.
+    Cuts the lineage where one expensive intermediate feeds several consumers, and survives
+    the loss of executors.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    folder = work_folder(df.sparkSession, "intermediate")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -68,9 +74,4 @@ def fence(df: DataFrame) -> DataFrame:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's output or state."""
-    import uuid
-
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) for jobs that write work files")
-    return f"{root.rstrip('/')}/fleetsync-work/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/fleetsync-work/{name}-{uuid.uuid4().hex[:12]}"
