@@ -14,6 +14,7 @@ from fleetsync.operators.components import connected_components
 from fleetsync.session import materialize
 
 from .blocks import paired_blocks
+from .id_filter import maybe_among
 
 SIMILARITY = 80  # percent of the shingles of both documents together that they must share
 # A signature has 20 values of 16 bits, in 4 chunks. Signatures that differ in at most 11 values
@@ -180,7 +181,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = SIMIL
     keyed = sets.select("set_id", F.explode(bucket_keys(F.col("signature"))).alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = materialize(keyed.join(hubs, "key").where("set_id <> hub").select("set_id", "hub").distinct())
-    texts = materialize(documents.join(members.select(F.col("set_id").alias("id")).union(members.select("hub")).distinct(), "id", "left_semi"))
+    texts = materialize(maybe_among(documents, members.select(F.explode(F.array("set_id", "hub")).alias("id")), "id"))
 
     of_set = texts.select(F.col("id").alias("set_id"), F.col("text").alias("_left"))
     of_hub = texts.select(F.col("id").alias("hub"), F.col("text").alias("_right"))
