@@ -123,7 +123,7 @@ def main_text(html: str | None) -> str:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
     out by element and by class, id or role. Of the lines that remain, each gets the logarithm
     of its characters per tag, smoothed over its neighbours; lines above half the mean,
-    weighted by length, are dense. An article is kept whole if any of its lines is dense;
+    weighted by length, are dense, unless their own ratio is below half of that. An article is kept whole if any of its lines is dense;
     elsewhere a region keeps its dense lines.
     """
     if not html:
@@ -135,10 +135,11 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = smoothed([log1p(len(text) / max(1, tags)) for text, tags, _, _ in lines])
+    own = [log1p(len(text) / max(1, tags)) for text, tags, _, _ in lines]
+    ratios = smoothed(own)
     lengths = [len(text) for text, *_ in lines]
     bound = 0.5 * sum(r * n for r, n in zip(ratios, lengths)) / sum(lengths)
-    dense = [r >= bound for r in ratios]
+    dense = [r >= bound and o >= bound / 2 for r, o in zip(ratios, own)]
     whole = {region for (_, _, region, article), d in zip(lines, dense) if article and d}
     return " ".join(text for (text, _, region, article), d in zip(lines, dense) if (region in whole if article else d))
 
