@@ -19,7 +19,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO 8601 date, or date and time with optional fraction and zone.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?([Zz]|[+-][0-9]{2}:?[0-9]{2})?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?([Zz]|[+-][0-9]{2}:?[0-9]{2})?$"
 HAS_ZONE = r"([Zz]|[+-][0-9]{2}:?[0-9]{2})$"
 
 REASONS = {
@@ -47,12 +47,16 @@ def utc_timestamp(text: Column) -> Column:
     """ISO 8601 text to a UTC instant; values without a zone are taken as UTC.
 
     The zone is made explicit before the cast so the result does not depend on
-    the session time zone. Anything not ISO shaped, or an impossible date, is null.
+    the session time zone. A time without seconds is at the full minute, and a fraction is cut
+    to microseconds. Anything not ISO shaped, or an impossible date, is null.
     """
+    shaped = text
+    text = F.regexp_replace(text, r"^(.{10}[Tt ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    text = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
     zoned = (
-        F.when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(ISO_DATETIME) & ~text.rlike(HAS_ZONE), F.concat(text, F.lit("Z")))
-        .when(text.rlike(ISO_DATETIME), text)
+        F.when(shaped.rlike(ISO_DATE), F.concat(shaped, F.lit("T00:00:00Z")))
+        .when(shaped.rlike(ISO_DATETIME) & ~text.rlike(HAS_ZONE), F.concat(text, F.lit("Z")))
+        .when(shaped.rlike(ISO_DATETIME), text)
     )
     return zoned.try_cast("timestamp")
 

@@ -12,9 +12,7 @@ from .stored import current_maintenance_lines, current_vehicles
 # percentile_approx accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 # approx_count_distinct relative standard deviation.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is at or below this are counted exactly.
-EXACT_DISTINCT_LIMIT = 1_000
+DISTINCT_SKETCH = 14  # binary logarithm of the sketch's registers
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -167,34 +165,12 @@ def repair_odometer_regressions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_vehicles_frame(lines: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate per lessee; small groups are counted exactly.
+    """An estimate per lessee from a sketch of fixed size, with a standard error below 1 %.
 
-    Sketches are merged map-side, so large lessees cost one small sketch per
-    partition. Only lessees whose estimate is at most ``EXACT_DISTINCT_LIMIT``
-    are recounted exactly, and those rows are bounded by that limit per lessee.
+    Sketches are built before the shuffle, so a large lessee costs one small sketch per partition.
     """
-    rows = lines.select("lessee_code", "lessor_vehicle_number")
-    estimate = rows.groupBy("lessee_code").agg(
-        F.approx_count_distinct("lessor_vehicle_number", DISTINCT_RSD).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") <= EXACT_DISTINCT_LIMIT).select("lessee_code")
-    exact = (
-        rows.join(small, rows["lessee_code"].eqNullSafe(small["lessee_code"]), "left_semi")
-        .where(F.col("lessor_vehicle_number").isNotNull())
-        .distinct()
-        .groupBy("lessee_code")
-        .agg(F.count("*").alias("exact"))
-    )
-    joined = estimate.join(exact, estimate["lessee_code"].eqNullSafe(exact["lessee_code"]), "left").select(
-        estimate["lessee_code"], "estimate", "exact"
-    )
-    return joined.select(
-        "lessee_code",
-        F.when(F.col("estimate") <= EXACT_DISTINCT_LIMIT, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("double")
-        .alias("approx_vehicles"),
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("lessor_vehicle_number", DISTINCT_SKETCH))
+    return lines.groupBy("lessee_code").agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("approx_vehicles"))
 
 
 def approx_distinct_vehicles_by_lessee(spark: SparkSession, base: str) -> DataFrame:
@@ -221,29 +197,29 @@ def approx_cost_quantiles_by_ata(spark: SparkSession, base: str) -> DataFrame:
 def maintenance_cost_forecast_frame(lines: DataFrame, vehicles: DataFrame, history_months: int = 12, horizon_months: int = 3) -> DataFrame:
     """Next-quarter spend per vehicle from a least-squares trend over monthly spend.
 
-    Monthly totals over the trailing ``history_months`` (ending at the latest
-    repair month in the data, months without repairs counting as zero) are fit
-    with ``cost = a + b * month``; the forecast sums the fitted line over the
-    next ``horizon_months``, floored at zero.
+    Monthly totals over the ``history_months`` up to the last change of any line (months without
+    repairs counting as zero) are fit with ``cost = a + b * month``; the forecast sums the fitted
+    line over the next ``horizon_months``, floored at zero. Repairs dated after the last change are
+    wrong and left out. Every vehicle with an earlier repair has a row, unless it has been sold.
     """
+    lines = lines.where(F.col("repair_date").isNotNull() & F.col("lessor_vehicle_number").isNotNull())
+    # One scalar, read on the driver and used as a literal.
+    now = lines.agg(F.coalesce(F.max("last_change_date"), F.max("repair_date"))).first()[0]
     monthly = (
-        lines.where(F.col("repair_date").isNotNull() & F.col("lessor_vehicle_number").isNotNull())
+        lines.where(F.col("repair_date") <= F.lit(now))
         .groupBy("lessor_vehicle_number", F.date_trunc("month", "repair_date").alias("month"))
         .agg(_sum0("cost").alias("cost"))
     )
-    # The latest repair month is one scalar, read on the driver and used as a literal.
-    last_month = monthly.agg(F.max("month")).first()[0]
-    if last_month is None:
-        last_month = "1970-01-01"
-    idx = F.months_between(F.lit(last_month).cast("timestamp"), F.col("month")).cast("int")
-    recent = monthly.withColumn("age", idx).where(F.col("age") < history_months)
+    age = F.months_between(F.date_trunc("month", F.lit(now).cast("timestamp")), F.col("month")).cast("int")
+    inside = F.col("age") < history_months
     n = float(history_months)
     # Zero months contribute nothing to the sums, so the fit uses all n months.
     t = F.lit(n - 1) - F.col("age")
-    fit = recent.groupBy("lessor_vehicle_number").agg(
-        F.count("*").alias("active_months"),
-        F.sum("cost").alias("sum_y"),
-        F.sum(t * F.col("cost")).alias("sum_ty"),
+    recent = F.when(inside, F.col("cost")).otherwise(0.0)
+    fit = monthly.withColumn("age", age).groupBy("lessor_vehicle_number").agg(
+        F.count(F.when(inside, 1)).alias("active_months"),
+        F.sum(recent).alias("sum_y"),
+        F.sum(t * recent).alias("sum_ty"),
         F.max("month").alias("last_repair_month"),
     )
     mean_t = (n - 1) / 2.0
@@ -253,9 +229,10 @@ def maintenance_cost_forecast_frame(lines: DataFrame, vehicles: DataFrame, histo
     future = sum(range(history_months, history_months + horizon_months))
     forecast = F.greatest(F.lit(0.0), intercept * F.lit(float(horizon_months)) + slope * F.lit(float(future)))
     v = vehicles.where(F.col("lessor_vehicle_number").isNotNull()).groupBy("lessor_vehicle_number").agg(
-        F.min("lessee_code").alias("lessee_code"), F.max("model_year").alias("model_year")
+        F.min("lessee_code").alias("lessee_code"), F.max("model_year").alias("model_year"),
+        F.max(F.col("sold_date").isNotNull() | F.coalesce(F.col("status_code").isin(3, 4), F.lit(False))).alias("sold"),
     )
-    return fit.join(v, "lessor_vehicle_number", "left").select(
+    return fit.join(v, "lessor_vehicle_number", "left").where("NOT coalesce(sold, false)").select(
         "lessor_vehicle_number",
         "lessee_code",
         "model_year",

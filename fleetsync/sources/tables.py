@@ -155,6 +155,8 @@ def _writer(df: DataFrame, fmt: str, compression: str | None):
         w = (
             df.write.option("header", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .option("encoding", "UTF-8")
         )

@@ -14,19 +14,19 @@ from fleetsync.operators.filters import (
 
 
 def test_lessee_codes_are_normalized():
-    assert normalize_lessee_codes(["cdef", "ABCD", "cdef"]) == ["ABCD", "CDEF"]
-    assert normalize_lessee_codes([" abcd　"], organization_id=1234) == ["1234", "ABCD"]
+    assert normalize_lessee_codes(["k7qx", "B2MN", "k7qx"]) == ["B2MN", "K7QX"]
+    assert normalize_lessee_codes([" b2mn　"], organization_id=1234) == ["1234", "B2MN"]
     with pytest.raises(ScopeError):
         normalize_lessee_codes([])
     with pytest.raises(ScopeError):
-        normalize_lessee_codes(["ABC"])
+        normalize_lessee_codes(["B2M"])
 
 
 def test_scope_column_matches_driver_rule(spark):
-    df = spark.createDataFrame([(["cdef", " ABCD", "cdef"],), ([],), (None,), (["ab"],)], "codes array<string>")
+    df = spark.createDataFrame([(["k7qx", " B2MN", "k7qx"],), ([],), (None,), (["ab"],)], "codes array<string>")
     codes, valid = normalized_scope(F.col("codes"))
     got = [(r.c, r.v) for r in df.select(codes.alias("c"), valid.alias("v")).collect()]
-    assert got == [(["ABCD", "CDEF"], True), (None, False), (None, False), (None, False)]
+    assert got == [(["B2MN", "K7QX"], True), (None, False), (None, False), (None, False)]
 
 
 def test_status_filter_sold_matches_prior_year(spark):

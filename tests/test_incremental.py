@@ -80,45 +80,32 @@ def test_ordered_merge_sorts_by_watermark_nulls_last(spark):
     assert [r.id for r in out.collect()] == [2, 3, 1]
 
 
-def d(month, day):
-    return dt.date(2026, month, day)
+DAYS = [None, dt.datetime(2025, 8, 3, tzinfo=UTC), dt.datetime(2025, 8, 9, 17, 5, 1, 250_000, tzinfo=UTC), dt.datetime(2025, 8, 19, tzinfo=UTC)]
 
 
-def t(month, day):
-    return dt.datetime(2026, month, day, tzinfo=UTC)
+FLOORS = [None, dt.date(2025, 8, 1), dt.date(2025, 8, 11)]
+
+
+def expected_window(prior, cursor, floor):
+    """The latest bound, and whether the floor is later than the lookback from what is stored."""
+    lookback = prior and prior - dt.timedelta(days=7)
+    first = floor and dt.datetime(floor.year, floor.month, floor.day, tzinfo=UTC)
+    return max((x for x in (lookback, first, cursor) if x), default=None), bool(lookback and first and first > lookback)
 
 
-WINDOW_CASES = [
-    (None, None, None, None, False),
-    (None, t(4, 1), None, t(4, 1), False),
-    (None, t(4, 1), d(4, 25), t(4, 25), False),
-    (None, t(4, 30), d(4, 25), t(4, 30), False),
-    (t(5, 2), t(4, 24), None, t(4, 25), False),
-    (t(5, 2), t(4, 26), None, t(4, 26), False),
-    (t(4, 27), None, d(4, 25), t(4, 25), True),
-    (t(3, 27), None, d(4, 25), t(4, 25), True),
-    (t(3, 27), None, d(3, 15), t(3, 20), False),
-    (t(5, 5), t(4, 26), d(4, 30), t(4, 30), True),
-    (t(4, 27), t(4, 30), d(4, 25), t(4, 30), True),
-    (t(5, 2), None, d(4, 25), t(4, 25), False),
-]
-
-
-@pytest.mark.parametrize("prior,cursor,floor,start,warning", WINDOW_CASES)
-def test_window_precedence(prior, cursor, floor, start, warning):
-    w = resolve_window(prior, 7, floor, cursor)
-    assert w["window_start"] == start
-    assert w["floor_warning"] is warning
-
-
-@pytest.mark.parametrize("prior,cursor,floor,start,warning", WINDOW_CASES)
-def test_window_columns_match_driver_rule(spark, prior, cursor, floor, start, warning):
-    floor_ts = dt.datetime(floor.year, floor.month, floor.day, tzinfo=UTC) if floor else None
-    df = spark.createDataFrame([(prior, cursor, floor_ts)], "p timestamp, c timestamp, f timestamp")
+@pytest.mark.parametrize("floor", FLOORS)
+def test_window_starts_at_the_latest_bound(spark, floor):
+    cases = [(prior, cursor) for prior in DAYS for cursor in DAYS]
+    first = floor and dt.datetime(floor.year, floor.month, floor.day, tzinfo=UTC)
+    df = spark.createDataFrame([(n, p, c, first) for n, (p, c) in enumerate(cases)], "n int, p timestamp, c timestamp, f timestamp")
     cols = window_start_column(F.col("p"), 7, F.col("f"), F.col("c"))
-    row = df.select(*[c.alias(k) for k, c in cols.items()]).collect()[0]
-    got = row.window_start.replace(tzinfo=UTC) if row.window_start else None
-    assert got == start and row.floor_warning is warning
+    rows = {r.n: r for r in df.select("n", *[c.alias(k) for k, c in cols.items()]).collect()}
+    for n, (prior, cursor) in enumerate(cases):
+        start, warning = expected_window(prior, cursor, floor)
+        w = resolve_window(prior, 7, floor, cursor)
+        assert (w["window_start"], w["floor_warning"]) == (start, warning)
+        got = rows[n].window_start
+        assert (got and got.replace(tzinfo=UTC), rows[n].floor_warning) == (start, warning)
 
 
 def test_window_start_truncated_to_millis():

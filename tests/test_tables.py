@@ -4,11 +4,11 @@ import pytest
 
 from fleetsync.sources.tables import TableError, csv_scan, parquet_scan, publish, read_manifest
 
-SCHEMA = "int_col bigint, float_col double, string_col string, bool_col boolean, datetime_col timestamp"
+SCHEMA = "odometer bigint, cost double, complaint string, cell_accepts_text boolean, last_change_date timestamp"
 ROWS = [
     (1, 1.5, "a, \"quoted\"\nline", True, dt.datetime(2026, 1, 2, 3, 4, 5, 123456, tzinfo=dt.timezone.utc)),
     (None, None, None, None, None),
-    (3, -0.25, "05", False, dt.datetime(2024, 2, 29, tzinfo=dt.timezone.utc)),
+    (3, -0.25, "  05 ", False, dt.datetime(2024, 2, 29, tzinfo=dt.timezone.utc)),
 ]
 
 
@@ -20,7 +20,7 @@ def manifest():
 def test_round_trip_is_exact(spark, tmp_path, fmt, codec):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = str(tmp_path / "t")
-    rec = publish(df, path, fmt=fmt, compression=codec, manifest=manifest(), watermark="datetime_col")
+    rec = publish(df, path, fmt=fmt, compression=codec, manifest=manifest(), watermark="last_change_date")
     back = parquet_scan(spark, path, df.schema) if fmt == "parquet" else csv_scan(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert rec["record_count"] == 3
@@ -30,8 +30,8 @@ def test_round_trip_is_exact(spark, tmp_path, fmt, codec):
 def test_second_run_replaces_first(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame(ROWS, SCHEMA)
-    publish(df, path, manifest=manifest(), watermark="datetime_col")
-    publish(df.limit(1), path, manifest=manifest(), watermark="datetime_col")
+    publish(df, path, manifest=manifest(), watermark="last_change_date")
+    publish(df.limit(1), path, manifest=manifest(), watermark="last_change_date")
     assert parquet_scan(spark, path).count() == 1
 
 
@@ -39,11 +39,11 @@ def test_empty_frame_and_brotli_are_refused(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame(ROWS, SCHEMA)
     with pytest.raises(TableError):
-        publish(df.limit(0), path, manifest=manifest(), watermark="datetime_col")
+        publish(df.limit(0), path, manifest=manifest(), watermark="last_change_date")
     with pytest.raises(TableError):
-        publish(df, path, compression="brotli", manifest=manifest(), watermark="datetime_col")
+        publish(df, path, compression="brotli", manifest=manifest(), watermark="last_change_date")
     with pytest.raises(TableError):
-        publish(df, path, fmt="csv", compression="gzip", manifest=manifest(), watermark="datetime_col")
+        publish(df, path, fmt="csv", compression="gzip", manifest=manifest(), watermark="last_change_date")
     # The refused empty run left nothing readable behind.
     with pytest.raises(TableError):
         parquet_scan(spark, path)
@@ -52,9 +52,9 @@ def test_empty_frame_and_brotli_are_refused(spark, tmp_path):
 def test_failed_write_leaves_previous_table_readable(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame(ROWS, SCHEMA)
-    publish(df, path, manifest=manifest(), watermark="datetime_col")
+    publish(df, path, manifest=manifest(), watermark="last_change_date")
     with pytest.raises(TableError):
-        publish(df.limit(0), path, manifest=manifest(), watermark="datetime_col")
+        publish(df.limit(0), path, manifest=manifest(), watermark="last_change_date")
     assert parquet_scan(spark, path).count() == 3
 
 
