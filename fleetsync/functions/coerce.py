@@ -1,9 +1,8 @@
 """Typed reading of raw JSON values held as VARIANT.
 
-Every coercion returns a pair ``(value, reason)``: ``value`` is the typed
-result (null when the input is absent, JSON null or refused) and ``reason`` is
-null when the input is accepted, else the refusal code reported by record
-validation. All rules are native Spark expressions, so decoding stays inside
+:func:`typed_value` gives the typed result (null when the input is absent, JSON
+null or refused) and :func:`refusal` the code that record validation reports for
+a refused input. All rules are native Spark expressions, so decoding stays inside
 whole-stage code generation.
 """
 
@@ -103,21 +102,3 @@ def is_absent(kind: str, t: Column, txt: Column) -> Column:
 def refusal(kind: str, absent: Column, value: Column) -> Column:
     """The refusal code when a present value could not be read, else null."""
     return F.when(~absent & value.isNull(), F.lit(REASONS[kind]))
-
-
-def read_field(raw: Column, kind: str):
-    """``(value, reason)`` for one raw value; convenient for single columns."""
-    t = json_type(raw)
-    txt = raw_text(raw)
-    value = typed_value(kind, t, txt)
-    return value, refusal(kind, is_absent(kind, t, txt), value)
-
-
-def pick_key(item: Column, wire_key: str, name: str) -> Column:
-    """Value of ``wire_key`` if the key is present (even as JSON null), else of ``name``."""
-    by_alias = F.variant_get(item, f"$.{wire_key}", "variant")
-    if wire_key == name:
-        return by_alias
-    return F.when(by_alias.isNotNull(), by_alias).otherwise(
-        F.variant_get(item, f"$.{name}", "variant")
-    )

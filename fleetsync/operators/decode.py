@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.coerce import is_absent, json_type, pick_key, raw_text, refusal, typed_value
+from ..functions.coerce import is_absent, json_type, raw_text, refusal, typed_value
 from ..session import fence
 from ..spec import ResourceSpec
 
 PROVENANCE = ["pull_id", "page_number", "item_pos"]
 
 
-def is_object(item: Column) -> Column:
-    return F.try_variant_get(item, "$", "map<string,variant>").isNotNull()
+def known_values(item: Column, keys: list[str]) -> Column:
+    """The values of ``keys`` as a struct of VARIANTs named by position; null unless ``item`` is an object."""
+    found = F.try_variant_get(item, "$", "struct<" + ", ".join(f"`{k}` variant" for k in keys) + ">")
+    return found.cast("struct<" + ", ".join(f"k{i} variant" for i in range(len(keys))) + ">")
 
 
 def decode_records(items: DataFrame, spec: ResourceSpec, keep: list[str] | None = None) -> DataFrame:
@@ -29,7 +31,8 @@ def decode_records(items: DataFrame, spec: ResourceSpec, keep: list[str] | None
     violation is ``struct(column_name, raw_value, reason)``; an item that is not
     a JSON object yields a single ``not_object`` violation.
 
-    The work is split into staged projections (raw value, JSON type and text,
+    All keys of a record are looked up in one pass. The rest of the work is split
+    into staged projections (JSON type and text,
     typed value, refusal) so each field's expression stays small and
     generated code stays within the compiler's limits even for wide resources.
     """
@@ -39,18 +42,20 @@ def decode_records(items: DataFrame, spec: ResourceSpec, keep: list[str] | None
     txt = [f"__x{i}" for i in range(n)]
     val = [f"__v{i}" for i in range(n)]
     item = F.col("__item")
-    picks = [pick_key(item, f.wire_key, f.name) for f in spec.fields]
-    stage1 = items.select(*keep, F.col("item").alias("__item")).select(
+    keys = sorted(spec.known_keys())
+    place = {k: F.col(f"__known.k{i}") for i, k in enumerate(keys)}
+    picks = [F.coalesce(place[f.wire_key], place[f.name]) for f in spec.fields]
+    stage1 = items.select(*keep, F.col("item").alias("__item"), known_values(F.col("item"), keys).alias("__known")).select(
         *keep,
         "__item",
-        is_object(item).alias("__object"),
+        "__known",
         *[json_type(picks[i]).alias(typ[i]) for i in range(n)],
         *[raw_text(picks[i]).alias(txt[i]) for i in range(n)],
     )
     stage2 = stage1.select(
         *keep,
         "__item",
-        "__object",
+        "__known",
         *typ,
         *[typed_value(f.kind, F.col(typ[i]), F.col(txt[i])).alias(val[i]) for i, f in enumerate(spec.fields)],
         *[is_absent(f.kind, F.col(typ[i]), F.col(txt[i])).alias(txt[i]) for i, f in enumerate(spec.fields)],
@@ -75,7 +80,7 @@ def decode_records(items: DataFrame, spec: ResourceSpec, keep: list[str] | None
             F.lit("not_object").alias("reason"),
         )
     )
-    found = F.when(~F.col("__object"), not_object).otherwise(F.array_compact(F.array(*problems)))
+    found = F.when(F.col("__known").isNull(), not_object).otherwise(F.array_compact(F.array(*problems)))
     return fence(
         stage2.select(
             *keep,
@@ -85,12 +90,6 @@ def decode_records(items: DataFrame, spec: ResourceSpec, keep: list[str] | None
     )
 
 
-def typed_frame(items: DataFrame, spec: ResourceSpec, keep: list[str] | None = None) -> DataFrame:
-    """Declared columns only (plus ``keep``), for inputs already known to be valid."""
-    keep = PROVENANCE if keep is None else keep
-    return decode_records(items, spec, keep).drop("violations")
-
-
 def violations(decoded: DataFrame) -> DataFrame:
     """One row per refused value: provenance, column_name, raw_value, reason."""
     return decoded.select(*PROVENANCE, F.inline("violations"))

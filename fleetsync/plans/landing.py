@@ -1,15 +1,15 @@
 """Jobs over landed pulls: page checks, pull states, records, decoded tables, fetch.
 
-``LandedPulls`` builds the shared intermediate plans once per set of resources:
-distinct pages, the page walk of each pull, the kept records and, per
-resource, the decoded records with their refused values. Restricting the
-resources up front lets Catalyst prune other resources' pages before any JSON
-is parsed.
+``LandedPulls`` holds what these jobs share for a set of resources: the parsed
+pages, the page walk of each pull, the kept records and, per resource, the
+decoded records with their refused values. Pages of other resources are dropped
+before any JSON is parsed, and each remaining page is parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from ..operators.dedup import dedup_rows, dedup_stats
 from ..operators.filters import normalized_scope
 from ..resources import RESOURCES, get_spec
 from ..session import configure, materialize, read_table
-from ..sources.pages import distinct_pages, envelope_errors, kept_items, page_facts, pull_walk
+from ..sources.pages import envelope_errors, kept_items, page_headers, parsed_pages, pull_walk
 
 
 class PullError(RuntimeError):
@@ -28,16 +28,13 @@ class PullError(RuntimeError):
 
 
 class LandedPulls:
-    """Lazy plans over ``pulls`` and ``landed_pages`` for the given resources."""
+    """``pulls`` and ``landed_pages`` of the given resources; pages are read when a result needs them."""
 
     def __init__(self, pulls: DataFrame, landed: DataFrame, resources: Iterable[str] | None = None):
         names = list(resources) if resources is not None else list(RESOURCES)
         self.specs = [get_spec(n) for n in names]
         self.pulls = pulls.where(F.col("resource").isin(names))
         self.landed = landed
-        self.facts = page_facts(distinct_pages(landed, self.pulls))
-        self.walk = pull_walk(self.facts, self.pulls)
-        self.items = kept_items(self.facts, self.walk)
         self._decoded: dict[str, DataFrame] = {}
         self._status: DataFrame | None = None
 
@@ -46,13 +43,27 @@ class LandedPulls:
         configure(spark)
         return cls(read_table(spark, base, "pulls"), read_table(spark, base, "landed_pages"), resources)
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """Parsed pages, in one folder per resource."""
+        return materialize(parsed_pages(self.landed, self.pulls), "resource")
+
+    @cached_property
+    def walk(self) -> DataFrame:
+        """How far each pull's pages reach, whatever the values of its records."""
+        return materialize(pull_walk(page_headers(self.pages), self.pulls))
+
+    @property
+    def items(self) -> DataFrame:
+        """Records of the kept pages of finished pulls."""
+        return kept_items(self.pages, page_headers(self.pages), self.walk)
+
     def decoded(self, resource: str) -> DataFrame:
         """Decoded records of one resource's finished pulls, with ``violations``."""
         if resource not in self._decoded:
             spec = get_spec(resource)
             items = self.items.where(F.col("resource") == resource)
-            # Decoding is the costly step and feeds both pull states and outputs,
-            # so it is checkpointed once (when a shared folder is configured).
+            # Decoding is the costly step and feeds both pull states and outputs.
             self._decoded[resource] = materialize(decode_records(items, spec))
         return self._decoded[resource]
 
@@ -131,8 +142,7 @@ def pull_count_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Announced ``totalCount`` against records kept, for every finished pull."""
     lp = LandedPulls.load(spark, base)
     return (
-        lp.status()
-        .where(F.col("state").isin("valid", "invalid_values"))
+        lp.walk.where(F.col("walk_state") == "finished")
         .select(
             "pull_id",
             "resource",
@@ -279,5 +289,3 @@ def unknown_wire_keys(spark: SparkSession, base: str) -> DataFrame:
     return unknown.groupBy("resource", "wire_key").agg(
         F.count("*").alias("items"), F.countDistinct("pull_id").alias("pulls")
     )
-
-

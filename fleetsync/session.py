@@ -42,14 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``df`` once to the shared folder and go on from the written copy.
 
     Cuts the lineage where one expensive intermediate feeds several consumers, and survives
-    the loss of executors.
+    the loss of executors. Rows are laid out in one folder per value of ``partition_by``.
     """
     folder = work_folder(df.sparkSession, "intermediate")
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

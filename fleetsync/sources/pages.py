@@ -21,124 +21,120 @@ from pyspark.sql import functions as F
 
 from ..session import fence
 
-# A body is a JSON object when its first non-blank character is '{' and it parses.
-_OBJECT_START = r"^[ \t\r\n]*\{"
+# Records stay apart, so the size of a page isn't bound by the limit on one VARIANT value.
+ENVELOPE = "statusCode variant, totalCount variant, pageInfo variant, items array<variant>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _integer(v: Column) -> Column:
-    return F.schema_of_variant(v) == "BIGINT"
+def _long(v: Column) -> Column:
+    """A JSON number without fraction or exponent, else null."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
-def _long(v: Column) -> Column:
-    return F.when(_integer(v), F.try_variant_get(v, "$", "bigint"))
+def _at_least(v: Column, low: int) -> Column:
+    return F.coalesce(_long(v) >= low, F.lit(False))
 
 
 def parse_envelope(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add envelope columns for the JSON page text in column ``body``.
+    """Replace the JSON page text in column ``body`` by the columns of its envelope.
 
     Adds ``reason`` (null for a well-formed page, else the first broken rule:
     ``not_json``, ``bad_status_code``, ``bad_total_count``, ``bad_page_info``,
     ``bad_items``), ``total_count``, ``has_page_info``, ``total_pages`` and
-    ``items`` (array of VARIANT records). The body is parsed once, in its own
-    projection, and every field reads the parsed value.
+    ``items`` (array of VARIANT records).
+
+    The body is read as the first of two array elements. Text after its closing
+    brace breaks the array or changes its length, so such a body is ``not_json``.
     """
-    cols = df.columns
-    parsed = df.select(*cols, F.when(F.col(body).rlike(_OBJECT_START), F.try_parse_json(body)).alias("__v"))
-    v = F.col("__v")
-    fields = parsed.select(
+    cols = [c for c in df.columns if c != body]
+    pair = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(",null]")), f"array<struct<{ENVELOPE}>>", STRICT_JSON)
+    parsed = df.select(*cols, body, pair.alias("__pair"))
+    page = F.when(F.size("__pair") == 2, F.col("__pair")[0])
+    fields = parsed.select(*cols, body, page.alias("__page")).select(
         *cols,
-        F.col("__v").isNull().alias("__not_json"),
-        F.variant_get(v, "$.statusCode", "variant").alias("__status"),
-        F.variant_get(v, "$.totalCount", "variant").alias("__total"),
-        F.variant_get(v, "$.pageInfo", "variant").alias("__pi"),
-        F.try_variant_get(v, "$.pageInfo", "map<string,variant>").isNotNull().alias("__pi_object"),
-        F.variant_get(v, "$.pageInfo.pageNumber", "variant").alias("__pi_number"),
-        F.variant_get(v, "$.pageInfo.pageSize", "variant").alias("__pi_size"),
-        F.variant_get(v, "$.pageInfo.totalPages", "variant").alias("__pi_pages"),
-        F.variant_get(v, "$.items", "variant").isNotNull().alias("__has_items_key"),
-        F.try_variant_get(v, "$.items", "array<variant>").alias("items"),
-    )
-    total_count = _long(F.col("__total"))
-    good_page_info = (
-        F.col("__pi_object")
-        & F.coalesce(_long(F.col("__pi_number")) >= 1, F.lit(False))
-        & F.coalesce(_long(F.col("__pi_size")) >= 1, F.lit(False))
-        & F.coalesce(_long(F.col("__pi_pages")) >= 0, F.lit(False))
+        F.col("__page").isNull().alias("__not_json"),
+        F.col("__page.statusCode").alias("__status"),
+        F.col("__page.totalCount").alias("__total"),
+        F.col("__page.pageInfo").alias("__info"),
+        F.col("__page.items").alias("items"),
+        # An array is never null here; other values of the key are told from its absence.
+        F.when(F.col("__page.items").isNull(), F.array_contains(F.json_object_keys(body), "items")).alias("__bad_items"),
     )
+    info = {k: F.try_variant_get("__info", f"$.{k}", "variant") for k in ("pageNumber", "pageSize", "totalPages")}
+    good_info = _at_least(info["pageNumber"], 1) & _at_least(info["pageSize"], 1) & _at_least(info["totalPages"], 0)
     reason = (
         F.when(F.col("__not_json"), F.lit("not_json"))
-        .when(~F.coalesce(_integer(F.col("__status")), F.lit(False)), F.lit("bad_status_code"))
-        .when(~F.coalesce(total_count >= 0, F.lit(False)), F.lit("bad_total_count"))
-        .when(F.col("__pi").isNotNull() & ~good_page_info, F.lit("bad_page_info"))
-        .when(F.col("__has_items_key") & F.col("items").isNull(), F.lit("bad_items"))
+        .when(_long(F.col("__status")).isNull(), F.lit("bad_status_code"))
+        .when(~_at_least(F.col("__total"), 0), F.lit("bad_total_count"))
+        .when(F.col("__info").isNotNull() & ~good_info, F.lit("bad_page_info"))
+        .when(F.col("__bad_items"), F.lit("bad_items"))
     )
-    return fence(fields.select(
+    return fields.select(
         *cols,
         reason.alias("reason"),
-        total_count.alias("total_count"),
-        F.col("__pi").isNotNull().alias("has_page_info"),
-        _long(F.col("__pi_pages")).alias("total_pages"),
+        _long(F.col("__total")).alias("total_count"),
+        F.col("__info").isNotNull().alias("has_page_info"),
+        _long(info["totalPages"]).alias("total_pages"),
         "items",
-    ))
+    )
 
 
 def envelope_errors(landed: DataFrame) -> DataFrame:
     """Every landed row whose body breaks the envelope rules, with the first rule broken."""
-    return (
-        parse_envelope(landed.select("pull_id", "page_number", "landed_at", "body"))
-        .where(F.col("reason").isNotNull())
-        .select("pull_id", "page_number", "landed_at", "reason")
-    )
+    pages = parse_envelope(landed.select("pull_id", "page_number", "landed_at", "body"))
+    return fence(pages.select("pull_id", "page_number", "landed_at", "reason")).where(F.col("reason").isNotNull())
 
 
-def distinct_pages(landed: DataFrame, pulls: DataFrame) -> DataFrame:
-    """One row per ``(pull_id, page_number)`` of known pulls, repeat landings collapsed.
+def parsed_pages(landed: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Every landing of a page of the given pulls, parsed; write it once, then read it as often as needed.
 
-    ``consistent`` is false when landings of one page carry different bodies,
-    which makes the page malformed. The first landing's body is kept.
+    ``page_id`` tells landings apart, also exact repeats, once the result is written.
     """
-    landed = landed.where(F.col("page_number") >= 1).withColumn(
-        "body_hash", F.sha2(F.col("body"), 256)
+    known = landed.where(F.col("page_number") >= 1).join(pulls.select("pull_id", "resource"), "pull_id")
+    hashed = known.select(
+        "pull_id", "resource", "page_number", "landed_at", "body",
+        F.coalesce(F.sha2("body", 256), F.lit("")).alias("body_hash"),
     )
-    joined = landed.join(pulls.select("pull_id", "resource"), "pull_id")
-    return joined.groupBy("pull_id", "resource", "page_number").agg(
-        F.min_by("body", F.struct("landed_at", "body_hash")).alias("body"),
-        F.min("landed_at").alias("landed_at"),
-        (F.min("body_hash") == F.max("body_hash")).alias("consistent"),
+    return parse_envelope(hashed).withColumns(
+        {"page_id": F.monotonically_increasing_id(), "n_items": F.coalesce(F.size("items"), F.lit(0))}
     )
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Envelope facts per distinct page and the walk decision it forces."""
-    env = parse_envelope(pages)
+def page_headers(pages: DataFrame) -> DataFrame:
+    """One row per ``(pull_id, page_number)`` without its records, and the walk decision it forces.
+
+    Of repeat landings the first stands for the page, by its ``page_id``. Landings
+    with different bodies make the page malformed.
+    """
+    landing = F.struct("landed_at", "body_hash", "page_id", "reason", "total_count", "has_page_info", "total_pages", "n_items")
+    first = pages.groupBy("pull_id", "page_number").agg(
+        F.min(landing).alias("first"), (F.min("body_hash") == F.max("body_hash")).alias("consistent")
+    )
+    page = first.select("pull_id", "page_number", "consistent", "first.*")
     malformed = F.col("reason").isNotNull() | ~F.col("consistent")
-    n_items = F.coalesce(F.size("items"), F.lit(0))
     stop = (
         F.when(malformed, F.lit("malformed"))
-        .when(n_items == 0, F.lit("empty_page"))
+        .when(F.col("n_items") == 0, F.lit("empty_page"))
         .when(~F.col("has_page_info"), F.lit("no_page_info"))
         .when(F.col("page_number") >= F.col("total_pages"), F.lit("last_page"))
     )
-    return env.select(
+    return page.select(
         "pull_id",
-        "resource",
         "page_number",
-        "landed_at",
-        F.when(~malformed, F.col("items")).alias("items"),
+        "page_id",
         F.when(~malformed, F.col("total_count")).alias("total_count"),
-        F.when(malformed, F.lit(0)).otherwise(n_items).alias("n_items"),
+        F.when(malformed, F.lit(0)).otherwise(F.col("n_items")).alias("n_items"),
         stop.alias("stop"),
     )
 
 
-def pull_walk(facts: DataFrame, pulls: DataFrame) -> DataFrame:
+def pull_walk(headers: DataFrame, pulls: DataFrame) -> DataFrame:
     """Walk state of every pull, before record values are judged.
 
     Columns: pull_id, request_id, resource, requested_at, walk_state ('hole',
     'malformed' or 'finished'), stop_reason, pages_kept, items_kept, total_count
     (of page 1).
     """
-    headers = facts.select("pull_id", "page_number", "stop", "n_items", "total_count")
     first_stop = headers.groupBy("pull_id").agg(
         F.min(F.when(F.col("stop").isNotNull(), F.struct("page_number", "stop"))).alias("t")
     )
@@ -181,12 +177,16 @@ def pull_walk(facts: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
-def kept_items(facts: DataFrame, walk: DataFrame) -> DataFrame:
-    """One row per record of a kept page of a finished pull, with its 0-based position."""
-    kept = walk.where(F.col("walk_state") == "finished").select("pull_id", "pages_kept")
+def kept_items(pages: DataFrame, headers: DataFrame, walk: DataFrame) -> DataFrame:
+    """One row per record of a kept page of a finished pull, with its 0-based position.
+
+    Only ids of pages are joined to the parsed pages, so records stay where they are
+    unless there are too many ids to broadcast.
+    """
+    finished = walk.where(F.col("walk_state") == "finished").select("pull_id", "pages_kept")
+    kept = headers.join(finished, "pull_id").where(F.col("page_number") <= F.col("pages_kept")).select("page_id")
     return (
-        facts.join(kept, "pull_id")
-        .where(F.col("page_number") <= F.col("pages_kept"))
+        pages.join(kept, "page_id", "left_semi")
         .select("pull_id", "resource", "page_number", F.posexplode("items").alias("item_pos", "item"))
         .withColumn("item_pos", F.col("item_pos").cast("bigint"))
     )

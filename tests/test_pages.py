@@ -83,8 +83,33 @@ def test_envelope_reasons(spark):
         '{"statusCode": 200, "totalCount": 1, "items": null}': "bad_items",
         '{"statusCode": 200, "totalCount": 1, "items": {}}': "bad_items",
         ' {"statusCode": 200, "totalCount": 0, "message": "OK"}': None,
+        '{"statusCode": 200, "totalCount": 1, "pageInfo": null}': "bad_page_info",
+        '{"statusCode": 200, "totalCount": 1, "items": []}\n': None,
+        # Made-up bodies with text after the object, as a mixed-up transfer would leave it.
+        '{"statusCode": 200, "totalCount": 0} xyz': "not_json",
+        '{"statusCode": 200, "totalCount": 0}{"statusCode": 200, "totalCount": 0}': "not_json",
+        '{"statusCode": 200, "totalCount": 0}, {"statusCode": 200, "totalCount": 0}': "not_json",
+        '{"statusCode": 200, "totalCount": 0}]': "not_json",
+        '{"statusCode": 200, "totalCount": 0}], [{}': "not_json",
+        '[{"statusCode": 200, "totalCount": 0}]': "not_json",
+        "null": "not_json",
+        "": "not_json",
     }
     landed = spark.createDataFrame([("p", i + 1, t, b) for i, b in enumerate(bodies)], LANDED)
     got = {r.page_number: r.reason for r in envelope_errors(landed).collect()}
     want = {i + 1: r for i, r in enumerate(bodies.values()) if r is not None}
     assert got == want
+
+
+def test_page_of_twenty_megabytes_is_read(spark):
+    record = {"lesseeCode": "ABCD", "odometer": 5, "note": "x" * 1_000}
+    body = {"statusCode": 200, "totalCount": 20_000, "items": [record] * 20_000}
+    text = json.dumps(body)
+    assert len(text) > 20_000_000
+    assert status(spark, [(1, text)])[:4] == ("valid", "no_page_info", 1, 20_000)
+
+
+def test_pages_of_other_resources_are_not_parsed(spark):
+    lp = status(spark, [(1, page(1, [1], 1))])[4]
+    other = LandedPulls(lp.pulls, lp.landed, ["contacts"])
+    assert other.pages.count() == 0 and other.status().count() == 0
