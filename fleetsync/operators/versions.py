@@ -14,24 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def current_versions(df: DataFrame, key: str, watermark: str = "last_change_date") -> DataFrame:
+def current_versions(df: DataFrame, key: str, watermark: str = "last_change_date", repeats: bool = False) -> DataFrame:
     """Distinct rows carrying the latest watermark of their key.
 
-    The latest watermark per key is a partial aggregate joined back on the key,
-    which adaptive execution broadcasts when small and splits when skewed; no
-    key's rows are gathered into one window partition.
+    The latest watermark per key is a partial aggregate over two columns, joined
+    back on the key, which adaptive execution broadcasts when small and splits
+    when skewed; no key's rows are gathered into one window partition. Only
+    current rows are compared for exact repeats. Reports that repeats can't change
+    pass ``repeats=True``, and then read no more columns than they use.
     """
-    distinct = df.dropDuplicates()
-    latest = (
-        distinct.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(watermark).alias("__latest"))
-    )
-    keyed = distinct.where(F.col(key).isNotNull()).join(latest, key).where(
+    latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(watermark).alias("__latest"))
+    keyed = df.where(F.col(key).isNotNull()).join(latest, key).where(
         F.col("__latest").isNull() | (F.col(watermark) == F.col("__latest"))
     )
-    unkeyed = distinct.where(F.col(key).isNull())
-    return keyed.select(*df.columns).unionByName(unkeyed)
+    current = keyed.select(*df.columns).unionByName(df.where(F.col(key).isNull()))
+    return current if repeats else current.dropDuplicates()
 
 
 def version_counts(df: DataFrame, key: str, watermark: str = "last_change_date") -> DataFrame:

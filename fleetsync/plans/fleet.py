@@ -16,9 +16,9 @@ LEASE_HORIZON_END = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _vehicles(spark: SparkSession, base: str) -> DataFrame:
+def _vehicles(spark: SparkSession, base: str, repeats: bool = False) -> DataFrame:
     configure(spark)
-    return current_vehicles(read_table(spark, base, "vehicles"))
+    return current_vehicles(read_table(spark, base, "vehicles"), repeats)
 
 
 def _level(g: str, names: dict[int, str]):
@@ -42,7 +42,7 @@ def fleet_status_counts_frame(vehicles: DataFrame) -> DataFrame:
 
 def fleet_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Current vehicles per lessee and status, with lessee subtotals and a grand total."""
-    return fleet_status_counts_frame(_vehicles(spark, base))
+    return fleet_status_counts_frame(_vehicles(spark, base, repeats=True))
 
 
 def lease_expiring_vehicles_frame(vehicles: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def vin_conflicts_frame(vehicles: DataFrame) -> DataFrame:
 
 def vin_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """VINs carried by more than one vehicle number among current vehicles."""
-    return vin_conflicts_frame(_vehicles(spark, base))
+    return vin_conflicts_frame(_vehicles(spark, base, repeats=True))
 
 
 def telematics_coverage_frame(vehicles: DataFrame) -> DataFrame:
@@ -113,7 +113,41 @@ def telematics_coverage_frame(vehicles: DataFrame) -> DataFrame:
 
 def telematics_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Share of each lessee's current vehicles that carry a telematics device."""
-    return telematics_coverage_frame(_vehicles(spark, base))
+    return telematics_coverage_frame(_vehicles(spark, base, repeats=True))
+
+
+def vehicle_driver_status_frame(vehicles: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Drivers are found by email in any case; an email's latest contact rows decide on its driver."""
+    email = F.lower("email").alias("email")
+    assigned = vehicles.where((F.col("status_code") == 1) & F.col("lessor_vehicle_number").isNotNull()).select(
+        "lessor_vehicle_number", "lessee_code", email
+    ).distinct()
+    left = F.min(F.coalesce(F.col("status") == "DEACTIVATED", F.lit(False)))
+    drivers = (
+        contacts.where(F.col("email").isNotNull())
+        .groupBy(email, "last_change_date")
+        .agg(left.alias("departed"), F.max("deactivation_date").alias("deactivated_at"))
+        .groupBy("email")
+        .agg(F.max(F.struct("last_change_date", "departed", "deactivated_at")).alias("latest"))
+    )
+    driver = (
+        F.when(F.col("email").isNull(), F.lit("none"))
+        .when(F.col("latest").isNull(), F.lit("unknown"))
+        .when(F.col("latest.departed"), F.lit("departed"))
+        .otherwise(F.lit("current"))
+    )
+    return assigned.join(drivers, "email", "left").select(
+        "lessor_vehicle_number",
+        "lessee_code",
+        "email",
+        driver.alias("driver"),
+        F.when(F.col("latest.departed"), F.col("latest.deactivated_at")).alias("deactivated_at"),
+    )
+
+
+def vehicle_driver_status(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the driver of each active vehicle is a current, departed or unknown contact."""
+    return vehicle_driver_status_frame(_vehicles(spark, base, repeats=True), read_table(spark, base, "contacts"))
 
 
 # Kinds of vehicle identifier linked into components.

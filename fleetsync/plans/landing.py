@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import filters_hash_column
@@ -198,6 +198,11 @@ def filters_hash(spark: SparkSession, base: str) -> DataFrame:
     return filters_hash_frame(read_table(spark, base, "pulls"))
 
 
+def of_kind(delta: bool | None) -> Column:
+    """Pulls with a cursor (delta), without one (full), or both when None."""
+    return F.lit(True) if delta is None else F.col("changed_since").isNotNull() == F.lit(delta)
+
+
 def used_rows(lp: LandedPulls, resource: str, delta: bool | None) -> DataFrame:
     """Decoded rows of counted pulls of one kind (full, delta, or both when None), in scope.
 
@@ -205,14 +210,8 @@ def used_rows(lp: LandedPulls, resource: str, delta: bool | None) -> DataFrame:
     scope is invalid. These checks aggregate to at most one row per request
     before anything reaches the driver.
     """
-    spec = get_spec(resource)
     status = lp.status()
-    kind = F.lit(True)
-    if delta is True:
-        kind = F.col("changed_since").isNotNull()
-    elif delta is False:
-        kind = F.col("changed_since").isNull()
-    selected = lp.pulls.where(kind).select("pull_id", "changed_since", "lessee_codes")
+    selected = lp.pulls.where(of_kind(delta)).select("pull_id", "changed_since", "lessee_codes")
     chosen = status.join(selected.select("pull_id"), "pull_id")
     unserved = (
         chosen.groupBy("request_id")
@@ -227,12 +226,15 @@ def used_rows(lp: LandedPulls, resource: str, delta: bool | None) -> DataFrame:
     bad_scope = counted.where(~F.col("scope_valid")).select("pull_id").limit(5).collect()
     if bad_scope:
         raise PullError(f"{resource}: invalid lessee scope in pulls {[r.pull_id for r in bad_scope]}")
-    rows = lp.decoded(resource).join(
-        counted.join(selected.select("pull_id", "changed_since"), "pull_id").select(
-            "pull_id", "lessee_codes", "changed_since"
-        ),
-        "pull_id",
-    )
+    return counted_rows(lp, resource, delta)
+
+
+def counted_rows(lp: LandedPulls, resource: str, delta: bool | None) -> DataFrame:
+    """Decoded rows of counted pulls of one kind, in the scope of their pull, with its ``changed_since``."""
+    spec = get_spec(resource)
+    selected = lp.pulls.where(of_kind(delta)).join(lp.counted_pulls().select("pull_id"), "pull_id", "left_semi")
+    scopes = normalized_scopes_frame(selected).select("pull_id", "lessee_codes")
+    rows = lp.decoded(resource).join(selected.select("pull_id", "changed_since").join(scopes, "pull_id"), "pull_id")
     if spec.has_lessee:
         rows = rows.where(F.array_contains(F.col("lessee_codes"), F.col("lessee_code")))
     return rows

@@ -164,6 +164,48 @@ def repair_odometer_regressions(spark: SparkSession, base: str) -> DataFrame:
     return repair_odometer_regressions_frame(_lines(spark, base))
 
 
+def repeat_repairs_frame(lines: DataFrame, within_days: int = 30) -> DataFrame:
+    """Repairs whose predecessor on the same vehicle with the same code is at most ``within_days`` older."""
+    identifiers = ["lessor_vehicle_number", "ata_code", "po_number"]
+    repairs = lines.dropna(subset=[*identifiers, "repair_date"]).groupBy(*identifiers).agg(
+        F.min("repair_date").alias("repaired_at"), _sum0("cost").alias("cost"), F.min("vendor_id").alias("vendor_id")
+    )
+    w = Window.partitionBy("lessor_vehicle_number", "ata_code").orderBy("repaired_at", "po_number")
+    previous = {f"previous_{c}": F.lag(c).over(w) for c in ("po_number", "repaired_at", "vendor_id")}
+    return (
+        repairs.withColumns(previous)
+        .where(F.col("repaired_at") <= F.col("previous_repaired_at") + F.expr(f"INTERVAL {24 * within_days} HOURS"))
+        .select(*identifiers, "repaired_at", "cost", *previous)
+    )
+
+
+def repeat_repairs(spark: SparkSession, base: str) -> DataFrame:
+    """Repairs done again on a vehicle within 30 days, with the earlier order and vendor."""
+    return repeat_repairs_frame(_lines(spark, base))
+
+
+def model_cost_per_distance_frame(lines: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Vehicles without two different odometer values are left out, since their distance isn't known."""
+    driven = (
+        lines.where(F.col("lessor_vehicle_number").isNotNull())
+        .groupBy("lessor_vehicle_number")
+        .agg(_sum0("cost").alias("cost"), (F.max("odometer") - F.min("odometer")).alias("distance"))
+        .where(F.col("distance") > 0)
+    )
+    model = ["make_vin", "model_vin", "model_year"]
+    models = vehicles.select("lessor_vehicle_number", *model).distinct()
+    totals = driven.join(models, "lessor_vehicle_number").groupBy(*model).agg(
+        F.count("*").alias("vehicles"), F.sum("distance").alias("distance"), F.sum("cost").alias("cost")
+    )
+    return totals.withColumn("cost_per_distance", F.col("cost") / F.col("distance"))
+
+
+def model_cost_per_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Maintenance cost per distance driven, by make, model and model year."""
+    vehicles = current_vehicles(read_table(spark, base, "vehicles"), repeats=True)
+    return model_cost_per_distance_frame(_lines(spark, base), vehicles)
+
+
 def approx_distinct_vehicles_frame(lines: DataFrame) -> DataFrame:
     """An estimate per lessee from a sketch of fixed size, with a standard error below 1 %.
 

@@ -20,9 +20,9 @@ def stored(spark: SparkSession, base: str, resource: str) -> DataFrame:
     return read_table(spark, base, resource)
 
 
-def current_vehicles(vehicles: DataFrame) -> DataFrame:
-    """Latest version of each vehicle (ties kept, exact repeats once)."""
-    return current_versions(vehicles, "lessor_vehicle_number")
+def current_vehicles(vehicles: DataFrame, repeats: bool = False) -> DataFrame:
+    """Latest version of each vehicle (ties kept, exact repeats once unless ``repeats``)."""
+    return current_versions(vehicles, "lessor_vehicle_number", repeats=repeats)
 
 
 def current_maintenance_lines(lines: DataFrame) -> DataFrame:
