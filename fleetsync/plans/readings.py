@@ -94,11 +94,13 @@ def odometer_reading_anomalies_frame(odometer: DataFrame, lines: DataFrame) -> D
     """Readings that drop, jump or stray from the vehicle's own history.
 
     The history of a vehicle merges its odometer readings with the odometer
-    recorded on its repair orders. Each reading is compared with the one before
-    it in time: ``drop`` when it is lower, ``jump`` when the implied daily
-    distance exceeds ``MAX_DAILY_MILES``, ``outlier`` when the implied daily
-    rate is more than ``OUTLIER_MADS`` median absolute deviations from the
-    vehicle's median rate. Medians are approximate percentiles per vehicle.
+    recorded on its repair orders. A reading out of order with two or more of its
+    four neighbours in time is wrong itself: ``drop`` if it is below earlier ones, else
+    ``jump``. The others are compared with the last reading before them that is in
+    order: ``drop`` when lower, ``jump`` when the daily distance exceeds
+    ``MAX_DAILY_MILES`` (less than a day counts as one), ``outlier`` when it is more than
+    ``OUTLIER_MADS`` median absolute deviations from the vehicle's median.
+    Medians are approximate percentiles per vehicle.
     """
     readings = odometer.select(
         "lessor_vehicle_number", F.col("odometer_date").alias("reading_date"), "odometer", F.lit("odometer").alias("source")
@@ -109,22 +111,25 @@ def odometer_reading_anomalies_frame(odometer: DataFrame, lines: DataFrame) -> D
     ).where(F.col("lessor_vehicle_number").isNotNull() & F.col("reading_date").isNotNull() & F.col("odometer").isNotNull())
     readings = readings.dropDuplicates(["lessor_vehicle_number", "reading_date", "odometer", "source"])
     w = Window.partitionBy("lessor_vehicle_number").orderBy("reading_date", "odometer", "source")
-    paired = readings.select(
-        "*",
-        F.lag("reading_date").over(w).alias("previous_date"),
-        F.lag("odometer").over(w).alias("previous_odometer"),
-    ).where(F.col("previous_date").isNotNull())
-    days = (F.unix_micros("reading_date") - F.unix_micros("previous_date")) / F.lit(86_400_000_000)
-    paired = paired.withColumn("days", days).withColumn(
-        "daily_rate", F.when(F.col("days") > 0, (F.col("odometer") - F.col("previous_odometer")) / F.col("days"))
+    value = F.col("odometer")
+    lower = sum(F.coalesce((F.lag("odometer", n).over(w) > value).cast("int"), F.lit(0)) for n in (1, 2))
+    higher = sum(F.coalesce((F.lead("odometer", n).over(w) < value).cast("int"), F.lit(0)) for n in (1, 2))
+    readings = readings.withColumns({"lower": lower, "higher": higher})
+    in_order = F.when(F.col("lower") + F.col("higher") < 2, F.struct("reading_date", "odometer"))
+    before = F.last(in_order, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    paired = readings.withColumns({"wrong": in_order.isNull(), "before": before}).select(
+        "*", F.col("before.reading_date").alias("previous_date"), F.col("before.odometer").alias("previous_odometer")
     )
+    days = (F.unix_micros("reading_date") - F.unix_micros("previous_date")) / F.lit(86_400_000_000)
+    paired = paired.withColumn("daily_rate", (value - F.col("previous_odometer")) / F.greatest(days, F.lit(1.0)))
     stats = paired.groupBy("lessor_vehicle_number").agg(F.percentile_approx("daily_rate", 0.5, 1000).alias("median_rate"))
     paired = paired.join(stats, "lessor_vehicle_number")
     dev = F.abs(F.col("daily_rate") - F.col("median_rate"))
     mad = paired.groupBy("lessor_vehicle_number").agg(F.percentile_approx(dev, 0.5, 1000).alias("mad"))
     paired = paired.join(mad, "lessor_vehicle_number")
     anomaly = (
-        F.when(F.col("odometer") < F.col("previous_odometer"), F.lit("drop"))
+        F.when(F.col("wrong"), F.when(F.col("lower") > 0, F.lit("drop")).otherwise(F.lit("jump")))
+        .when(F.col("odometer") < F.col("previous_odometer"), F.lit("drop"))
         .when(F.col("daily_rate") > MAX_DAILY_MILES, F.lit("jump"))
         .when((F.col("mad") > 0) & (dev > F.lit(OUTLIER_MADS) * F.col("mad")), F.lit("outlier"))
     )
