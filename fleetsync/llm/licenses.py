@@ -1,59 +1,97 @@
-"""Licence notices in documents, found by comparing lines with templates."""
+"""Licence texts and notices in documents, found by comparing windows of words with templates."""
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Callable
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsync.session import fence
+
+from .license_texts import TEXTS
+
 DICE = 0.8
+STRETCH = 1.25  # longest window, in lengths of the template
+# Words that tell licences of nearly the same text apart, as version numbers do.
+VARIANTS = frozenset("lesser library affero later sa nc nd sharealike noncommercial noderivatives noderivs endorse included appear".split())
+TEMPLATE = "array<struct<license: string, pairs: array<string>, telling: array<string>, least: int, width: int>>"
+
+
+def words(text: Column | str) -> Column:
+    """Runs of letters and digits in lower case; the v of a version is a word of its own."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(v(?=\p{N})|[\p{L}\p{N}]+)"))
+
+
+def template(license: str, text: str, dice: float) -> dict:
+    """A text's distinct pairs of neighbouring words, those that must agree, and how many a window must share at least."""
+    found = re.findall(r"v(?=\d)|[^\W_]+", text.lower())
+    pairs = list(dict.fromkeys(map(" ".join, zip(found, found[1:]))))
+    telling = [pair for pair in pairs if (last := pair.split()[1]) in VARIANTS or len(last) == 1 and last.isdigit()]
+    return {"license": license, "pairs": pairs, "telling": telling, "least": ceil(len(pairs) * dice / (2 - dice) - 1e-9), "width": len(found) - 1}
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-# SPDX identifiers and the notices by which texts are put under these licences.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("Apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
-)
-
-
-def word_pairs(text: Column | str) -> Column:
-    """The distinct pairs of neighbouring words; words are runs of letters and digits in lower case."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"))
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.concat_ws(" ", a, b)))
-
-
-def license_notices(documents: DataFrame, notices=NOTICES, dice: float = DICE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, license, dice, n_lines`` for each licence that lines of a document put it under.
-
-    A line and a notice of m and n distinct word pairs, c of them in common, match if 2c / (m + n)
-    is ``dice`` or more. A line counts for the notice that it matches best. Since c is at most the
-    smaller of m and n, a line can only match notices of a similar size, and is compared with no
-    others. Null and empty texts have no lines.
+
+def license_notices(documents: DataFrame, texts=TEXTS, dice: float = DICE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, license, dice, n_lines`` for each licence that passages of a document put it under.
+
+    A passage and a template of m and n distinct word pairs, c of them in common, match if
+    2c / (m + n) is ``dice`` or more, the passage has each pair of the template that ends in a
+    version number or in one of ``VARIANTS``, and none of those words besides. Passages run across
+    line breaks, begin and end with a shared pair and are up to ``STRETCH`` times as long as the
+    template. Of passages that overlap, the one with most pairs in common counts. ``n_lines``
+    counts the lines on which passages of a licence begin. Null and empty texts have none.
     """
-    known = F.array(*[F.struct(F.lit(license).alias("license"), F.lit(notice).alias("notice")) for license, notice in notices])
-    templates = documents.sparkSession.range(1).select(F.inline(known)).select("license", word_pairs("notice").alias("own_pairs"))
-    least, most = dice / (2 - dice), (2 - dice) / dice
-    sizes = F.sequence(F.ceil(F.size("own_pairs") * least - 1e-9), F.floor(F.size("own_pairs") * most + 1e-9))
-    templates = templates.withColumn("size", F.explode(sizes)).withColumn("size", F.col("size").cast("int"))
-    lines = documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "of_line"))
-    lines = lines.select("doc_id", "line", word_pairs("of_line").alias("pairs")).withColumn("size", F.size("pairs"))
-    alike = 2 * F.size(F.array_intersect("pairs", "own_pairs")) / (F.size("pairs") + F.size("own_pairs"))
-    # One row for each notice and each size that it can match: a table of constant size.
-    found = lines.join(F.broadcast(templates), "size").select("doc_id", "line", "license", alike.alias("dice")).where(F.col("dice") >= dice)
-    best = found.groupBy("doc_id", "line").agg(F.max(F.struct("dice", "license")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.dice").alias("dice"), F.count("*").alias("n_lines"))
+    templates = [template(license, own, dice) for license, own in texts]
+    known = F.from_json(F.lit(json.dumps(templates)), TEMPLATE)
+    listed = ", ".join(f"'{pair}'" for pair in sorted({pair for t in templates for pair in t["pairs"]}))
+    fewest = min(t["least"] for t in templates)
+
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), words(text).alias("words"))
+    rows = rows.withColumn("pairs", F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b)))
+    hits = F.expr(f"filter(transform(pairs, (pair, at) -> IF(pair IN ({listed}), struct(at, pair), NULL)), hit -> hit IS NOT NULL)")
+    rows = fence(rows.select("doc_id", "text", "pairs", hits.alias("hits"))).where(F.size("hits") >= fewest)
+    # A template can only match where the document has enough of its pairs anywhere.
+    rows = rows.withColumn("distinct", F.array_distinct("hits.pair"))
+    possible = F.filter(known, lambda t: F.size(F.array_intersect("distinct", t["pairs"])) >= t["least"])
+    rows = fence(rows.select("doc_id", "text", "pairs", "hits", possible.alias("possible"))).where(F.size("possible") > 0)
+
+    def passage(t: Column, own: Column) -> Column:
+        """The passage of these hits, or null if it doesn't match."""
+        first, last = own[0]["at"], F.element_at(own, -1)["at"]
+        span = F.array_distinct(F.slice("pairs", first + 1, last - first + 1))
+        common = F.array_distinct(own["pair"])
+        score = 2 * F.size(common) / (F.size(span) + F.size(t["pairs"]))
+        others = F.exists(F.array_except(span, t["pairs"]), lambda p: F.substring_index(p, " ", -1).isin(*VARIANTS) & ~F.array_contains(F.transform(t["telling"], lambda x: F.substring_index(x, " ", -1)), F.substring_index(p, " ", -1)))
+        agrees = (F.size(F.array_except(t["telling"], common)) == 0) & ~others
+        return F.when((score >= dice) & agrees, F.struct(F.size(common).alias("common"), score.alias("dice"), t["license"].alias("license"), first.alias("first"), last.alias("last")))
+
+    def passages(t: Column) -> Column:
+        """Matches of one template among all windows that begin with one of its pairs."""
+
+        def of_hits(own: Column) -> Column:
+            def windows(stretch: float) -> Column:
+                width = F.ceil(t["width"] * stretch)
+                full = lambda hit, i: F.coalesce(F.get(own, (i + t["least"] - 1).cast("int"))["at"] - hit["at"] < width, F.lit(False))
+                within = lambda hit, i: F.when(full(hit, i), passage_of(F.filter(F.slice(own, i + 1, width.cast("int")), lambda h: h["at"] - hit["at"] < width)))
+                return F.transform(own, within)
+
+            passage_of = lambda chosen: _let(chosen, lambda c: passage(t, c))
+            return F.filter(F.concat(windows(1.0), windows(STRETCH)), lambda m: m.isNotNull())
+
+        return _let(F.filter("hits", lambda hit: F.array_contains(t["pairs"], hit["pair"])), of_hits)
+
+    rows = fence(rows.select("doc_id", "text", F.flatten(F.transform("possible", passages)).alias("matches"))).where(F.size("matches") > 0)
+    kind = "array<struct<common: int, dice: double, license: string, first: int, last: int>>"
+    apart = lambda kept, m: F.when(F.exists(kept, lambda k: (k["first"] <= m["last"]) & (m["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(m)))
+    best = F.aggregate(F.sort_array(F.col("matches").cast(kind), asc=False), F.array().cast(kind), apart)
+    line_of_word = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.array_repeat(i, F.size(words(line)))))
+    found = rows.select("doc_id", line_of_word.alias("lines"), F.explode(best).alias("m")).select("doc_id", "m.license", "m.dice", F.get("lines", F.col("m.first")).alias("line"))
+    return found.groupBy("doc_id", "license").agg(F.max("dice").alias("dice"), F.countDistinct("line").alias("n_lines"))

@@ -57,6 +57,34 @@ def test_license_notices(spark):
     assert found == {(0, "MIT", 2), (0, "Apache-2.0", 1)}
 
 
+def test_licenses_across_lines_within_paragraphs_and_by_variant(spark):
+    import textwrap
+
+    from fleetsync.llm import license_texts as own
+
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = own.BSD_GRANT + " 1." + own.BSD_CONDITIONS.replace(". Redis", ". 2. Redis")
+    cases = [
+        ("Copyright 2020 A. Person\n\n" + own.MIT_GRANT + own.MIT_CONDITION + own.MIT_WARRANTY, {"MIT"}),
+        (gnu.format("General", 3), {"GPL-3.0-or-later"}),
+        (gnu.format("General", 2), {"GPL-2.0-or-later"}),
+        (gnu.format("Lesser General", 3), {"LGPL-3.0-or-later"}),
+        (bsd + own.BSD_WARRANTY, {"BSD-2-Clause"}),
+        (bsd + own.BSD_NAMES + own.BSD_WARRANTY, {"BSD-3-Clause"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", {"LGPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 7.", set()),
+        ("We wrote this over many years and for many people. It is released under the MIT License. We hope that it helps others as well.", {"MIT"}),
+        ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
+    ]
+    rows = [(i, textwrap.fill(text, 70) if len(text) > 200 else text) for i, (text, _) in enumerate(cases)]
+    found = {i: set() for i, _ in rows}
+    for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+        assert r.n_lines == 1
+    assert found == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     rows = read_table(spark, f"{data_dir}/sf0.01", "documents").withColumn("new", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = language_id.fit_on(rows.where("NOT new"), per_language=60)
