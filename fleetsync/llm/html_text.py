@@ -15,8 +15,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold main text.
 SKIPPED = frozenset(
     "head title script style noscript template svg math iframe object canvas audio video map "
-    "nav footer aside form button select textarea datalist dialog menu".split()
+    "nav footer aside button select textarea datalist dialog menu".split()
 )
+# Elements that a head may hold; any other one ends it, as text does.
+OF_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements that run on within a line; any other element begins and ends one.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -35,19 +37,25 @@ MARKED = frozenset(
     "related recommended recommendations share sharing social toolbar skip".split()
 )
 NAMES = re.compile("[a-z]+")
+# Class names such as with-sidebar tell what an element has, not what it is.
+HOLDS = re.compile(r"\b(?:has|have|with|without|no|show|hide|is)[-_][\w-]*")
+# A form or marked element is left out unless it holds so many times the dense text beside it.
+FORM, MARK, REMARKS = 1, 5, 20
+REMARK_NAMES = frozenset("comment comments reply replies disqus".split())
+PLAIN = 3  # most tags around a short line without links
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 
 
 class _Lines(HTMLParser):
-    """Gathers lines of text as parser events arrive: text, tags met, and the region each line lies in."""
+    """Gathers lines of text as parser events arrive: text, tags met, the region each line lies in, and the forms and marked elements around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, tuple]] = []
         self.text: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # element, skipped, region, in an article
-        self.regions = 0
+        self.open: list[tuple[str, bool, int, bool, tuple]] = [("", False, 0, False, ())]  # element, skipped, region, in an article, doubts
+        self.regions = self.doubts = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -58,22 +66,32 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag not in OF_HEAD:
+            self.end_head()
         if tag == "br":
             self.text.append("\n")
         elif tag not in INLINE:
             self.end_line()
             self.close_implied(tag)
-        _, skipped, region, article = self.open[-1]
+        _, skipped, region, article, doubts = self.open[-1]
         if tag in VOID or tag in INLINE and not attrs:
             return
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in NAMES.findall(v.lower())}
+        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in NAMES.findall(HOLDS.sub("", v.lower()))}
         if article:
             names.discard("header")  # an article's own header holds its title
         marked = tag not in ("html", "body", "main") and not names.isdisjoint(MARKED)
+        if marked or tag == "form":
+            self.doubts += 1
+            doubts = (*doubts, (self.doubts, (MARK if names.isdisjoint(REMARK_NAMES) else REMARKS) if marked else FORM))
         if tag in REGIONS and not article:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, skipped or marked or tag in SKIPPED or tag == "header" and not article, region, article or tag in ARTICLES))
+        self.open.append((tag, skipped or tag in SKIPPED or tag == "header" and not article, region, article or tag in ARTICLES, doubts))
+
+    def end_head(self) -> None:
+        """The closing tag of a head may be missing."""
+        if self.open[-1][0] == "head":
+            self.open.pop()
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; list items and cells end the one before them."""
@@ -102,6 +120,8 @@ class _Lines(HTMLParser):
                 break  # a stray closing tag doesn't end the elements around it
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not self.open[-1][1]:
             self.text.append(data)
 
@@ -117,14 +137,63 @@ def smoothed(values: list[float], deviation: float = SMOOTHING) -> list[float]:
     return out
 
 
+def trusted(lines: list[tuple[str, int, int, bool, tuple]]) -> list[tuple[str, int, int, bool]]:
+    """The lines outside forms and marked elements, and those inside the ones that hold the page's text.
+
+    Each such element is weighed by its dense text against that beside it, from the outermost
+    inwards. The tags of lines left out count for the next line.
+    """
+    if not any(doubts for *_, doubts in lines):
+        return [line[:-1] for line in lines]
+    own = [log1p(len(text) / max(1, tags)) for text, tags, *_ in lines]
+    bound = 0.5 * sum(o * len(line[0]) for o, line in zip(own, lines)) / sum(len(line[0]) for line in lines)
+    kept, groups, depth = set(), [range(len(lines))], 0
+    while groups:
+        inner = []
+        for group in groups:
+            beside, within = 0, {}
+            for i in group:
+                weight = len(lines[i][0]) if own[i] >= bound else 0
+                if len(lines[i][4]) == depth:
+                    kept.add(i)
+                    beside += weight
+                else:
+                    member = within.setdefault(lines[i][4][depth], [0, []])
+                    member[0] += weight
+                    member[1].append(i)
+            inner += [members for (_, times), (weight, members) in within.items() if weight > times * beside]
+        groups, depth = inner, depth + 1
+    out, tags = [], 0
+    for i, (text, own_tags, region, article, _) in enumerate(lines):
+        tags += own_tags
+        if i in kept:
+            out.append((text, tags, region, article))
+            tags = 0
+    return out
+
+
+def between(dense: list[bool], regions: list[int]) -> list[bool]:
+    """Whether the nearest dense lines before and after a line lie in one region."""
+    before, after, last = [], [], None
+    for d, region in zip(dense, regions):
+        before.append(last)
+        last = region if d else last
+    last = None
+    for d, region in zip(reversed(dense), reversed(regions)):
+        after.append(last)
+        last = region if d else last
+    return [a is not None and a == b for a, b in zip(before, reversed(after))]
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by single spaces; empty if there is none.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out by element and by class, id or role. Of the lines that remain, each gets the logarithm
+    Menus, headers, footers, sidebars and scripts are left out by element. Forms, and what class,
+    id or role mark as notices, adverts, comments and the like, are left out unless they hold most
+    of the dense text. Of the lines that remain, each gets the logarithm
     of its characters per tag, smoothed over its neighbours; lines above half the mean,
     weighted by length, are dense, unless their own ratio is below half of that. An article is kept whole if any of its lines is dense;
-    elsewhere a region keeps its dense lines.
+    elsewhere a region keeps its dense lines, and the short ones without links between them.
     """
     if not html:
         return ""
@@ -132,7 +201,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = trusted(parser.lines)
     if not lines:
         return ""
     own = [log1p(len(text) / max(1, tags)) for text, tags, _, _ in lines]
@@ -141,7 +210,9 @@ def main_text(html: str | None) -> str:
     bound = 0.5 * sum(r * n for r, n in zip(ratios, lengths)) / sum(lengths)
     dense = [r >= bound and o >= bound / 2 for r, o in zip(ratios, own)]
     whole = {region for (_, _, region, article), d in zip(lines, dense) if article and d}
-    return " ".join(text for (text, _, region, article), d in zip(lines, dense) if (region in whole if article else d))
+    inside = between(dense, [region for _, _, region, _ in lines])
+    kept = [d or b and tags <= PLAIN for (_, tags, *_), d, b in zip(lines, dense, inside)]
+    return " ".join(text for (text, _, region, article), k in zip(lines, kept) if (region in whole if article else k))
 
 
 def extract_text(html: Column | str) -> Column:

@@ -47,6 +47,23 @@ def test_dense_lines_are_kept_where_there_is_no_article():
     assert text.count("running") == 12 and "x0" not in text and "x11" not in text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+        "<html><head><title>T</title>{}</html>",
+        "<body><form action=/><input type=hidden>{}</form></body>",
+        "<body><div class='page with-sidebar'>{}</div></body>",
+        "<body class=x><div class='has-comments'>{}<div class=comments><p>A reader says that this isn't part of it.</p></div></div></body>",
+        "<body><div id=widget><p>Hi.</p>{}</div></body>",
+    ],
+)
+def test_wrappers_and_open_heads_keep_their_text(page):
+    long = "<p>" + "Many words of running text stand here. " * 6 + "</p>"
+    text = html_text.main_text(page.format(f"{long}<p>7</p>{long}"))
+    assert text.count("running") == 12 and "here. 7 Many" in text and "reader" not in text and "T " not in text
+
+
 def test_license_notices(spark):
     texts = [
         "One line.\nReleased under the MIT license\nLicensed under the Apache License, version 2.0.\nreleased under the MIT License!",
