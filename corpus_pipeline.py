@@ -27,9 +27,15 @@ def documents_in_known_languages(spark: SparkSession, docs: DataFrame, base: str
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps one document of each group of near copies, by runs of five words."""
-    kept = minhash.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of near copies, by runs of five words: the one of the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = minhash.near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

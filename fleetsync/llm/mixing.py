@@ -48,6 +48,17 @@ def source_targets(
     )
 
 
+def _drawn(doc_id: Column, text_hash: Column, rate: Column, seed: Column) -> Column:
+    """Copies under a seed: the whole part of the rate and one draw for the fraction."""
+    uniform = F.pmod(F.xxhash64(doc_id, text_hash, seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return (F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")).cast("long")
+
+
+def _text_hash(doc_id: Column, text: Column) -> Column:
+    """What rows without an id are drawn by; null for the others, which leaves their draw to the id."""
+    return F.when(doc_id.isNull(), F.xxhash64(text))
+
+
 def copies(
     documents: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -57,46 +68,61 @@ def copies(
     text: str = "text",
     source: str = "source",
 ) -> DataFrame:
-    """How often each document enters the mix: ``doc_id, size, source_size, target, copies``, one row a document.
+    """How often each row enters the mix: ``doc_id, size, source_size, target, copies``, one row a row of ``documents``.
 
     A source repeats at the rate of its target for its size. A document enters floor(rate)
-    times, and once more if a number drawn by hashing its id is below the fraction of the rate.
-    Few long documents can pull one draw far from the target, so ``SEEDS`` draws are summed up in
-    one pass and each source takes the one that comes nearest. Results depend on the ids, sizes
-    and sources alone. The documents of a source without any word are left out.
+    times, and once more if a number drawn by hashing its id is below the fraction of the rate;
+    without an id, its text is hashed. Few long documents can pull one draw far from the target,
+    so ``SEEDS`` draws are summed up in one pass and each source takes the one that comes nearest.
+    Results depend on the rows alone. The documents of a source without any word are left out.
     """
-    sized = materialize(documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size")))
+    sized, drawn = _draws(documents, weights, share, most, doc_id, text, source)
+    return sized.join(drawn, sized["source"].eqNullSafe(drawn["_source"])).select(
+        "doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
+        _drawn(F.col("doc_id"), F.col("text_hash"), F.col("_rate"), F.col("_seed")).alias("copies"),
+    )
+
+
+def _draws(documents: DataFrame, weights, share: float, most: float, doc_id: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """The size of every row, and ``_source, _source_size, _target, _rate, _seed`` for every source."""
+    sized = materialize(
+        documents.select(
+            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), _text_hash(F.col(doc_id), F.col(text)).alias("text_hash")
+        )
+    )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     )
-
-    def drawn(seed: Column) -> Column:
-        """Copies under a seed: the whole part of the rate and one draw for the fraction."""
-        uniform = F.pmod(F.xxhash64("doc_id", seed), F.lit(1 << 40)) / F.lit(float(1 << 40))
-        return (F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("long")).cast("long")
-
     rated = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    draw = lambda seed: _drawn(F.col("doc_id"), F.col("text_hash"), F.col("rate"), F.lit(seed))
     sums = rated.groupBy("source").agg(
-        F.first("target").alias("target"), *[F.sum(F.col("size") * drawn(F.lit(seed))).alias(f"seed_{seed}") for seed in range(SEEDS)]
-    )
-    nearest = sums.select(
-        F.col("source").alias("of"),
-        F.array_min(F.array(*[F.struct(F.abs(F.col(f"seed_{seed}") - F.col("target")), F.lit(seed).alias("seed")) for seed in range(SEEDS)]))["seed"].alias("seed"),
-    )
-    return rated.join(nearest, rated["source"].eqNullSafe(nearest["of"])).select(
-        "doc_id", "size", "source_size", "target", drawn(F.col("seed")).alias("copies")
+        *[F.first(c).alias(f"_{c}") for c in ("source_size", "target", "rate")], *[F.sum(F.col("size") * draw(seed)).alias(f"seed_{seed}") for seed in range(SEEDS)]
     )
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"seed_{seed}") - F.col("_target")), F.lit(seed).alias("seed")) for seed in range(SEEDS)]))["seed"]
+    return sized, materialize(sums.select(F.col("source").alias("_source"), "_source_size", "_target", "_rate", nearest.alias("_seed")))
 
 
-def mix(documents: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+def mix(
+    documents: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = TOTAL_SHARE,
+    most: float = MOST_REPEATS,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
     """The mixed corpus: every row of ``documents`` as often as ``copies`` says, with all of its columns.
 
-    ``doc_id`` must not repeat; rows without one are left out.
+    Each row is drawn by itself, so ids may repeat or be null.
     """
-    times = copies(documents, doc_id=doc_id, **options).select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies"))
+    _, drawn = _draws(documents, weights, share, most, doc_id, text, source)
+    own = documents[doc_id]
+    times = _drawn(own, _text_hash(own, documents[text]), F.col("_rate"), F.col("_seed"))
     return (
-        documents.join(times.where("_copies > 0"), documents[doc_id] == F.col("_mixed_id"))
+        documents.join(drawn, documents[source].eqNullSafe(drawn["_source"]))
+        .withColumn("_copies", times)
+        .where("_copies > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(*[documents[c] for c in documents.columns])
     )
