@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from math import comb, erf, sqrt
+from functools import lru_cache
+from math import ceil, comb, erf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from .blocks import paired_blocks
 COSINE = 0.93
 PROJECTIONS = 32  # sorted in each task
 WINDOW = 2.0  # half its width, in standard deviations of the difference of two vectors that are just linked
-MISSED = 1e-6  # share of such pairs whose collision count may be too low
-TABLES = 16  # times that vectors are grouped by their two largest projections
+MISSED = 1e-6  # share of such pairs that may be missed, half of them by too few collisions and half by sharing no cell
+TRIALS = 4096  # pairs that the share of common cells is estimated from
 
 
-def least_collisions(projections: int = PROJECTIONS, window: float = WINDOW, missed: float = MISSED) -> int:
+def least_collisions(projections: int = PROJECTIONS, window: float = WINDOW, missed: float = MISSED / 2) -> int:
     """The collision count that all but ``missed`` of the just linked pairs reach."""
     hit, below = erf(window / sqrt(2)), 0.0
     for count in range(projections + 1):
@@ -41,22 +42,49 @@ def rotations(width: int, seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width)))[0]
 
 
-def cells(vector: Column | str) -> Column:
-    """For each table, the directions of two random rotations along which a vector is longest."""
+@lru_cache
+def tables(width: int, cosine: float = COSINE, missed: float = MISSED / 2) -> int:
+    """How often vectors must be grouped by two rotations so that all but ``missed`` of the just linked pairs share a cell.
+
+    Under a random rotation, such a pair looks like two normal vectors of that correlation. The
+    share of pairs that are longest along the same direction is taken two standard errors low.
+    """
+    rng, same = np.random.default_rng(width), 0
+    for _ in range(0, TRIALS, 256):
+        a, b = rng.normal(size=(2, 256, width))
+        b = cosine * a + sqrt(max(0.0, 1 - cosine**2)) * b
+        i, j = np.abs(a).argmax(1), np.abs(b).argmax(1)
+        at = np.arange(256)
+        same += int(((i == j) & (a[at, i] * b[at, j] > 0)).sum())
+    share = same / TRIALS
+    share = max(share - 2 * sqrt(share * (1 - share) / TRIALS), 1 / TRIALS)
+    return ceil(log(missed) / log(1 - min(share**2, 1 - missed)))
+
+
+def cells_of(rows: np.ndarray, cosine: float = COSINE) -> np.ndarray:
+    """For each table, the directions of two random rotations along which a row is longest, as one number."""
+    width = rows.shape[1]
+    out = np.zeros((len(rows), tables(width, cosine)), np.int32)
+    for table in range(out.shape[1]):
+        for half in (0, 1):
+            along = rows @ rotations(width, 2 * table + half)
+            longest = np.abs(along).argmax(1)
+            out[:, table] = out[:, table] * 2 * width + 2 * longest + (along[np.arange(len(rows)), longest] > 0)
+    return out
+
+
+def cells(vector: Column | str, cosine: float = COSINE) -> Column:
+    """``cells_of`` each vector."""
 
     @F.arrow_udf("array<int>")
     def found(vectors: pa.Array) -> pa.Array:
         widths = np.array(vectors.value_lengths())
-        out = np.zeros((len(vectors), TABLES), np.int32)
+        out: list[np.ndarray | None] = [None] * len(vectors)
         for width in np.unique(widths):
             at = np.flatnonzero(widths == width)
-            rows = unit_rows(vectors.take(pa.array(at)))
-            for table in range(TABLES):
-                for half in (0, 1):
-                    along = rows @ rotations(width, 2 * table + half)
-                    longest = np.abs(along).argmax(1)
-                    out[at, table] = out[at, table] * 2 * width + 2 * longest + (along[np.arange(len(at)), longest] > 0)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1) * TABLES, pa.int32()), pa.array(out.ravel()))
+            for i, row in zip(at, cells_of(unit_rows(vectors.take(pa.array(at))), cosine)):
+                out[i] = row
+        return pa.array(out, pa.list_(pa.int32()))
 
     return found(vector)
 
@@ -97,14 +125,14 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "v
     with nothing; neither are vectors of different lengths. Ids are integers and must not repeat.
 
     Equal vectors count as one from the start. Candidates share their two longest directions in
-    at least one of ``TABLES`` pairs of random rotations and have enough colliding projections;
+    at least one of several pairs of random rotations, whose number ``tables`` derives, and have enough colliding projections;
     each pair is verified by its cosine and found once, in the first table that it shares.
     """
     vectors = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("label").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
     classes = vectors.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    classes = materialize(classes.withColumn("cells", cells("vector")))
+    classes = materialize(classes.withColumn("cells", cells("vector", cosine)))
     rows = classes.select("id", "vector", "cells", F.posexplode("cells").alias("table", "cell"), "label")
     rows = rows.withColumn("bucket", F.struct("label", F.size("vector"), "table", "cell"))
     rows = paired_blocks(rows.select("bucket", "id", "table"), "bucket", "id").select("task", "id", "table", "left", "right")
