@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.session import read_table
+from fleetsync.session import fence, materialize, read_table
 
-from . import bpe, html_text, language_id, licenses, line_quality, minhash, mixing, ppm, projections
+from . import bpe, centroids, html_text, language_id, licenses, line_quality, minhash, mixing, ppm, projections, vector_codes
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -27,7 +27,8 @@ def held_out(parts: int, part: int):
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every document, decodes the ids again, and returns digests of both with the token count."""
     ranks = bpe.read_ranks(vocabulary_file())
-    encoded = read_table(spark, base, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    # Both digests read the ids; without the fence each would encode the text again.
+    encoded = fence(read_table(spark, base, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids")))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -80,6 +81,18 @@ def vector_copies(spark: SparkSession, base: str) -> DataFrame:
     return projections.near_duplicates(read_table(spark, base, "embeddings"))
 
 
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Codes of all embeddings, with their errors and the digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(read_table(spark, base, "embeddings"))
+    coded = vector_codes.with_label_errors(materialize(coded))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and the sums of distances."""
+    return centroids.cluster(read_table(spark, base, "embeddings"))
+
+
 def license_scan(spark: SparkSession, base: str) -> DataFrame:
     """The licences that documents name."""
     return licenses.license_notices(read_table(spark, base, "documents"))
