@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil, comb, erf, log, sqrt
 
@@ -20,6 +21,8 @@ PROJECTIONS = 32  # sorted in each task
 WINDOW = 2.0  # half its width, in standard deviations of the difference of two vectors that are just linked
 MISSED = 1e-6  # share of such pairs that may be missed, half of them by too few collisions and half by sharing no cell
 TRIALS = 4096  # pairs that the share of common cells is estimated from
+SMALL = 64  # rows of a cell up to which all of its pairs are compared at once
+PAIRS = 1 << 18  # pairs held at once
 
 
 def least_collisions(projections: int = PROJECTIONS, window: float = WINDOW, missed: float = MISSED / 2) -> int:
@@ -89,30 +92,126 @@ def cells(vector: Column | str, cosine: float = COSINE) -> Column:
     return found(vector)
 
 
-def collisions(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose projections collide often enough to be linked.
+@lru_cache(8)
+def directions(width: int) -> np.ndarray:
+    """The lines that vectors are projected on."""
+    lines = np.random.default_rng(width).normal(size=(width, PROJECTIONS))
+    return lines / np.linalg.norm(lines, axis=0)
 
-    The right rows are sorted along each projection; a row on the left collides with those in
-    the window around its own projection.
+
+def reach(width: int, cosine: float) -> float:
+    """Half the width of a window, in units of the projections."""
+    return WINDOW * sqrt((2 - 2 * cosine) / width)
+
+
+def collisions(along: np.ndarray, other: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row of ``along`` and one of ``other`` whose projections collide often enough to be linked.
+
+    The other rows are sorted along each projection; a row collides with those in the window around its own.
     """
-    width = left.shape[1]
-    directions = np.random.default_rng(width).normal(size=(width, PROJECTIONS))
-    directions /= np.linalg.norm(directions, axis=0)
-    reach = WINDOW * sqrt((2 - 2 * cosine) / width)
-    along, other = left @ directions, right @ directions
     order = other.argsort(0)
     windows = []
-    for p in range(PROJECTIONS):
+    for p in range(along.shape[1]):
         ranked = other[order[:, p], p]
         windows.append((np.searchsorted(ranked, along[:, p] - reach), np.searchsorted(ranked, along[:, p] + reach, "right")))
-    least, found = least_collisions(), []
-    for i in range(len(left)):
-        count = np.zeros(len(right), np.int16)
+    least, found, held = least_collisions(), [], 0
+    for i in range(len(along)):
+        count = np.zeros(len(other), np.int16)
         for p, (first, end) in enumerate(windows):
             count[order[first[i] : end[i], p]] += 1
         near = np.flatnonzero(count >= least)
-        found.append(np.stack([np.full(len(near), i), near]))
-    return tuple(np.concatenate(found, 1))
+        found.append((np.full(len(near), i), near))
+        held += len(near)
+        if held > PAIRS or i == len(along) - 1:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, held = [], 0
+
+
+def pairs_within(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every two rows of each small cell, for many cells at once; a cell's rows follow one another."""
+    for size in np.unique(sizes):
+        a, b = np.triu_indices(size, 1)
+        first = starts[sizes == size]
+        for i in range(0, len(first), step := max(1, PAIRS // max(1, len(a)))):
+            some = first[i : i + step, None]
+            yield (some + a).ravel(), (some + b).ravel()
+
+
+class Links:
+    """Links between the rows of some cells, kept as the number of others for each row and the smallest row that links lead to."""
+
+    def __init__(self, copies: np.ndarray):
+        self.copies, self.others, self.root = copies, np.zeros(len(copies), np.int64), np.arange(len(copies))
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        np.add.at(self.others, a, self.copies[b])
+        np.add.at(self.others, b, self.copies[a])
+        while len(a):
+            low, high = np.minimum(self.root[a], self.root[b]), np.maximum(self.root[a], self.root[b])
+            apart = low != high
+            a, b = a[apart], b[apart]
+            np.minimum.at(self.root, high[apart], low[apart])
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+
+
+def linked_rows(cells: pa.Table, cosine: float) -> pa.Table:
+    """For whole cells of vectors of one width: ``src, dst, others`` for every vector that is linked within.
+
+    ``others`` counts the vectors that it is linked with, copies included, and ``dst`` is one that
+    links lead to. A pair counts in the first table that has both in one cell, so counts of all tables add up.
+    """
+    cells = cells.combine_chunks()
+    ids, table = cells["id"].to_numpy(), cells["table"].to_numpy()
+    own = cells["cells"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+    rows = unit_rows(cells["vector"].chunk(0))
+    along, near = rows @ directions(rows.shape[1]), reach(rows.shape[1], cosine)
+    left, right, of_label = (cells[c].to_numpy() for c in ("left", "right", "of_label"))
+    links, least = Links(cells["copies"].to_numpy()), least_collisions()
+
+    def verify(a: np.ndarray, b: np.ndarray) -> None:
+        linked = np.einsum("ij,ij->i", rows[a], rows[b]) >= cosine
+        a, b = a[linked], b[linked]
+        first = (own[a] == own[b]).argmax(1) == table[a]
+        first &= (table[a] == table[b]) & (of_label[a] == of_label[b])  # else two tasks have the same hash
+        links.add(a[first], b[first])
+
+    task = cells["task"].to_numpy()
+    starts = np.flatnonzero(np.diff(task, prepend=task[0] - 1))
+    sizes = np.diff(starts, append=len(task))
+    small = (sizes <= SMALL) & np.minimum.reduceat(left & right, starts)
+    for a, b in pairs_within(starts[small], sizes[small]):
+        hits = (np.abs(along[a] - along[b]) <= near).sum(1) >= least
+        verify(a[hits], b[hits])
+    for start, size in zip(starts[~small], sizes[~small]):
+        at = np.arange(start, start + size)
+        ours, theirs = at[left[at]], at[right[at]]
+        if len(ours) and len(theirs):
+            for a, b in collisions(along[ours], along[theirs], near):
+                a, b = ours[a], theirs[b]
+                once = (a < b) | ~(right[a] & left[b])
+                verify(a[once & (a != b)], b[once & (a != b)])
+    found = np.flatnonzero(links.others)
+    return pa.table({"src": ids[found], "dst": ids[links.root[found]], "others": links.others[found]})
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches of rows sorted by width and task, cut so that each table holds whole tasks of one width."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rest = pa.concat_tables([*([rest] if rest else []), pa.Table.from_batches([batch])])
+        width, task = rest["width"].to_numpy(), rest["task"].to_numpy()
+        ends = [*np.flatnonzero(np.diff(width)) + 1, (np.flatnonzero((task != task[-1]) | (width != width[-1]))[-1:] + 1).sum()]
+        start = 0
+        for end in ends:
+            if end > start:
+                yield rest.slice(start, end - start)
+                start = end
+        rest = rest.slice(start)
+    if rest:
+        yield rest
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -126,36 +225,27 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "v
 
     Equal vectors count as one from the start. Candidates share their two longest directions in
     at least one of several pairs of random rotations, whose number ``tables`` derives, and have enough colliding projections;
-    each pair is verified by its cosine and found once, in the first table that it shares.
+    each pair is verified by its cosine and counted once, in the first table that it shares. Tasks return counts and
+    one way from each vector to the others that it leads to, never all pairs, so a large group of near copies stays small.
     """
-    vectors = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
+    vectors = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("label").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
     classes = vectors.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = materialize(classes.withColumn("cells", cells("vector", cosine)))
-    rows = classes.select("id", "vector", "cells", F.posexplode("cells").alias("table", "cell"), "label")
-    rows = rows.withColumn("bucket", F.struct("label", F.size("vector"), "table", "cell"))
-    rows = paired_blocks(rows.select("bucket", "id", "table"), "bucket", "id").select("task", "id", "table", "left", "right")
-    rows = rows.join(classes.select("id", "vector", "cells"), "id")
-
-    def compare(task: pa.Table) -> pa.Table:
-        task = task.combine_chunks()
-        ids, table = task["id"].to_numpy(), task["table"][0].as_py()
-        left, right = (np.flatnonzero(task[side].to_numpy()) for side in ("left", "right"))
-        if not len(left) or not len(right):
-            return pa.table({"src": ids[:0], "dst": ids[:0]})
-        rows = unit_rows(task["vector"].chunk(0))
-        own = task["cells"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
-        a, b = collisions(rows[left], rows[right], cosine)
-        a, b = left[a], right[b]
-        once = (ids[a] < ids[b]) | ~(task["right"].to_numpy()[a] & task["left"].to_numpy()[b]) & (ids[a] != ids[b])
-        a, b = a[once], b[once]
-        linked = (np.einsum("ij,ij->i", rows[a], rows[b]) >= cosine) & ((own[a] == own[b]).argmax(1) == table)
-        return pa.table({"src": ids[a[linked]], "dst": ids[b[linked]]})
-
-    links = materialize(rows.groupBy("task").applyInArrow(compare, "src long, dst long"))
-    both = links.union(links.select("dst", "src"))
-    linked = both.join(classes.select(F.col("id").alias("dst"), "copies"), "dst").groupBy("src").agg(F.sum("copies").alias("others"))
+    rows = classes.select("id", F.size("vector").alias("width"), F.posexplode("cells").alias("table", "cell"), "label")
+    rows = rows.withColumn("bucket", F.xxhash64("label", "width", "table", "cell"))
+    rows = paired_blocks(rows.select("bucket", "id", "width", "table"), "bucket", "id").select("task", "id", "width", "table", "left", "right")
+    rows = rows.join(classes.select("id", "vector", "cells", "copies", F.hash("label").alias("of_label")), "id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_cells(batches):
+            yield from linked_rows(cells, cosine).to_batches()
+
+    # Many small cells are compared in one step; the largest has two blocks.
+    links = rows.repartition("task").sortWithinPartitions("width", "task").mapInArrow(compare, "src long, dst long, others long")
+    links = materialize(links)
+    linked = links.groupBy("src").agg(F.sum("others").alias("others"))
     component = connected_components(links)
     found = (
         classes.join(linked.withColumnRenamed("src", "id"), "id", "left")
