@@ -2,17 +2,14 @@
 
 :func:`typed_value` gives the typed result (null when the input is absent, JSON
 null or refused) and :func:`refusal` the code that record validation reports for
-a refused input. All rules are native Spark expressions, so decoding stays inside
-whole-stage code generation.
+a refused input. All rules are native Spark expressions, written as SQL text: a wide
+record has hundreds of them, which Spark parses far faster than Python builds columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from .. import spec as S
-from .text import strip_string
+from .text import WHITESPACE
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -32,35 +29,33 @@ REASONS = {
 }
 
 
-def json_type(raw: Column) -> Column:
+def json_type(raw: str) -> str:
     """Type name of a scalar VARIANT: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID."""
-    return F.schema_of_variant(raw)
+    return f"schema_of_variant({raw})"
 
 
-def raw_text(raw: Column) -> Column:
+def raw_text(raw: str) -> str:
     """The value as text, stripped of surrounding white space."""
-    return strip_string(F.variant_get(raw, "$", "string"))
+    return f"btrim(variant_get({raw}, '$', 'string'), '{WHITESPACE}')"
 
 
-def utc_timestamp(text: Column) -> Column:
+def utc_timestamp(text: str) -> str:
     """ISO 8601 text to a UTC instant; values without a zone are taken as UTC.
 
     The zone is made explicit before the cast so the result does not depend on
     the session time zone. A time without seconds is at the full minute, and a fraction is cut
     to microseconds. Anything not ISO shaped, or an impossible date, is null.
     """
-    shaped = text
-    text = F.regexp_replace(text, r"^(.{10}[Tt ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
-    text = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
-    zoned = (
-        F.when(shaped.rlike(ISO_DATE), F.concat(shaped, F.lit("T00:00:00Z")))
-        .when(shaped.rlike(ISO_DATETIME) & ~text.rlike(HAS_ZONE), F.concat(text, F.lit("Z")))
-        .when(shaped.rlike(ISO_DATETIME), text)
+    minute = f"regexp_replace(upper({text}), r'^(.{{10}}[T ][0-9]{{2}}:[0-9]{{2}})(?!:)', '$1:00')"
+    full = f"regexp_replace({minute}, r'(\\.[0-9]{{6}})[0-9]+', '$1')"
+    return (
+        f"try_cast(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN concat({text}, 'T00:00:00Z')"
+        f" WHEN NOT {text} RLIKE r'{ISO_DATETIME}' THEN NULL"
+        f" WHEN {text} RLIKE r'{HAS_ZONE}' THEN {full} ELSE concat({full}, 'Z') END AS timestamp)"
     )
-    return zoned.try_cast("timestamp")
 
 
-def typed_value(kind: str, t: Column, txt: Column) -> Column:
+def typed_value(kind: str, t: str, txt: str) -> str:
     """The typed value of one field, null when absent or refused.
 
     ``t`` is :func:`json_type` of the raw value and ``txt`` its
@@ -68,37 +63,31 @@ def typed_value(kind: str, t: Column, txt: Column) -> Column:
     compute both once in an earlier projection, so raw VARIANT values are
     never carried between stages.
     """
-    is_str = t == "STRING"
+    is_str = f"{t} = 'STRING'"
     if kind == S.STRING:
-        return F.when(is_str, F.nullif(txt, F.lit("")))
+        return f"CASE WHEN {is_str} THEN nullif({txt}, '') END"
     if kind in (S.INT, S.QUOTED_INT):
-        ok = (t == "BIGINT") | (is_str & txt.rlike(INTEGER_TEXT))
-        if kind == S.INT:
-            # A whole JSON number written with a fraction (1.0) is still an integer.
-            ok = ok | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-        return F.when(ok, txt.try_cast("bigint"))
+        # A whole JSON number written with a fraction (1.0) is still an integer.
+        whole = f" OR {t} RLIKE r'^DECIMAL\\([0-9]+,0\\)$'" if kind == S.INT else ""
+        return f"CASE WHEN {t} = 'BIGINT' OR {is_str} AND {txt} RLIKE r'{INTEGER_TEXT}'{whole} THEN try_cast({txt} AS bigint) END"
     if kind in (S.DOUBLE, S.QUOTED_DOUBLE):
-        numeric = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-        return F.when(numeric | (is_str & txt.rlike(NUMBER_TEXT)), txt.try_cast("double"))
+        numeric = f"{t} IN ('BIGINT', 'DOUBLE') OR startswith({t}, 'DECIMAL')"
+        return f"CASE WHEN {numeric} OR {is_str} AND {txt} RLIKE r'{NUMBER_TEXT}' THEN try_cast({txt} AS double) END"
     if kind == S.FLAG:
-        return (
-            F.when(t == "BOOLEAN", txt == "true")
-            .when(is_str & (txt == "Y"), F.lit(True))
-            .when(is_str & (txt == "N"), F.lit(False))
-        )
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN {txt} = 'true' WHEN {is_str} AND {txt} IN ('Y', 'N') THEN {txt} = 'Y' END"
     if kind == S.TIMESTAMP:
-        return F.when(is_str, utc_timestamp(txt))
+        return f"CASE WHEN {is_str} THEN {utc_timestamp(txt)} END"
     raise ValueError(f"unknown kind {kind!r}")
 
 
-def is_absent(kind: str, t: Column, txt: Column) -> Column:
+def is_absent(kind: str, t: str, txt: str) -> str:
     """True when the field counts as missing: no key, JSON null, or '' where '' means null."""
-    absent = t.isNull() | (t == "VOID")
+    absent = f"{t} IS NULL OR {t} = 'VOID'"
     if kind in (S.STRING, S.QUOTED_INT, S.QUOTED_DOUBLE, S.FLAG):
-        absent = absent | ((t == "STRING") & (txt == ""))
-    return absent
+        absent += f" OR {t} = 'STRING' AND {txt} = ''"
+    return f"({absent})"
 
 
-def refusal(kind: str, absent: Column, value: Column) -> Column:
-    """The refusal code when a present value could not be read, else null."""
-    return F.when(~absent & value.isNull(), F.lit(REASONS[kind]))
+def refused(absent: str, value: str) -> str:
+    """True when a present value could not be read; ``REASONS`` has the code for its kind."""
+    return f"NOT {absent} AND {value} IS NULL"

@@ -20,13 +20,3 @@ WHITESPACE = (
 def strip_string(col: Column) -> Column:
     """Strip leading and trailing Unicode white space; inner text is kept."""
     return F.btrim(col, F.lit(WHITESPACE))
-
-
-def empty_to_null(col: Column) -> Column:
-    """Turn '' into null."""
-    return F.nullif(col, F.lit(""))
-
-
-def clean_string(col: Column) -> Column:
-    """Strip, then turn the empty result into null."""
-    return empty_to_null(strip_string(col))

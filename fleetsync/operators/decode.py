@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.coerce import is_absent, json_type, raw_text, refusal, typed_value
+from ..functions.coerce import REASONS, is_absent, json_type, raw_text, refused, typed_value
 from ..session import fence
 from ..spec import ResourceSpec
 
@@ -37,55 +37,29 @@ def decode_records(items: DataFrame, spec: ResourceSpec, keep: list[str] | None
     generated code stays within the compiler's limits even for wide resources.
     """
     keep = PROVENANCE if keep is None else keep
-    n = len(spec.fields)
-    typ = [f"__t{i}" for i in range(n)]
-    txt = [f"__x{i}" for i in range(n)]
-    val = [f"__v{i}" for i in range(n)]
-    item = F.col("__item")
+    fields = list(enumerate(spec.fields))
     keys = sorted(spec.known_keys())
-    place = {k: F.col(f"__known.k{i}") for i, k in enumerate(keys)}
-    picks = [F.coalesce(place[f.wire_key], place[f.name]) for f in spec.fields]
-    stage1 = items.select(*keep, F.col("item").alias("__item"), known_values(F.col("item"), keys).alias("__known")).select(
-        *keep,
-        "__item",
-        "__known",
-        *[json_type(picks[i]).alias(typ[i]) for i in range(n)],
-        *[raw_text(picks[i]).alias(txt[i]) for i in range(n)],
+    place = {k: f"__known.k{i}" for i, k in enumerate(keys)}
+    picks = [f"coalesce({place[f.wire_key]}, {place[f.name]})" for f in spec.fields]
+    found = items.select(*keep, F.col("item").alias("__item"), known_values(F.col("item"), keys).alias("__known"))
+    read = found.selectExpr(
+        *keep, "__item", "__known", *[f"{json_type(picks[i])} AS __t{i}" for i, _ in fields], *[f"{raw_text(picks[i])} AS __x{i}" for i, _ in fields]
     )
-    stage2 = stage1.select(
+    typed = read.selectExpr(
         *keep,
         "__item",
         "__known",
-        *typ,
-        *[typed_value(f.kind, F.col(typ[i]), F.col(txt[i])).alias(val[i]) for i, f in enumerate(spec.fields)],
-        *[is_absent(f.kind, F.col(typ[i]), F.col(txt[i])).alias(txt[i]) for i, f in enumerate(spec.fields)],
-    )
-    problems = []
-    for i, f in enumerate(spec.fields):
-        reason = refusal(f.kind, F.col(txt[i]), F.col(val[i]))
-        problems.append(
-            F.when(
-                reason.isNotNull(),
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.to_json(picks[i]).alias("raw_value"),
-                    reason.alias("reason"),
-                ),
-            )
-        )
-    not_object = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("column_name"),
-            F.to_json(item).alias("raw_value"),
-            F.lit("not_object").alias("reason"),
-        )
+        *[f"{typed_value(f.kind, f'__t{i}', f'__x{i}')} AS __v{i}" for i, f in fields],
+        *[f"{is_absent(f.kind, f'__t{i}', f'__x{i}')} AS __x{i}" for i, f in fields],
     )
-    found = F.when(F.col("__known").isNull(), not_object).otherwise(F.array_compact(F.array(*problems)))
+    problem = lambda name, raw, reason: f"named_struct('column_name', {name}, 'raw_value', to_json({raw}), 'reason', '{reason}')"
+    problems = [f"CASE WHEN {refused(f'__x{i}', f'__v{i}')} THEN {problem(repr(f.name), picks[i], REASONS[f.kind])} END" for i, f in fields]
+    not_object = problem("CAST(NULL AS string)", "__item", "not_object")
     return fence(
-        stage2.select(
+        typed.selectExpr(
             *keep,
-            *[F.col(val[i]).cast(f.data_type).alias(f.name) for i, f in enumerate(spec.fields)],
-            found.alias("violations"),
+            *[f"__v{i} AS `{f.name}`" for i, f in fields],
+            f"CASE WHEN __known IS NULL THEN array({not_object}) ELSE array_compact(array({', '.join(problems)})) END AS violations",
         )
     )
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def dedup_rows(df: DataFrame, columns: list[str] | None = None, place: Column | None = None) -> DataFrame:
     """Drop rows equal in every listed column (all columns by default; nulls equal).
 
+    With ``place``, a column of that name says where the first of equal rows stood.
+
     Implemented as a hash aggregate with map-side partial aggregation, so a
     value repeated millions of times collapses before the shuffle.
     """
     columns = columns or df.columns
+    if place is not None:
+        return df.groupBy(*columns).agg(F.min(place).alias("place"))
     return df.select(*columns).dropDuplicates()
 
 

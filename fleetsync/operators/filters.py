@@ -95,20 +95,11 @@ def require_utc(ts: dt.datetime, what: str) -> dt.datetime:
     return ts.astimezone(dt.timezone.utc)
 
 
-def changed_since(df: DataFrame, watermark: str, since: dt.datetime) -> DataFrame:
-    """Rows changed at or after ``since`` (UTC-aware, truncated to milliseconds).
+def changed_since(df: DataFrame, watermark: str, since: dt.datetime | Column) -> DataFrame:
+    """Rows changed at or after ``since``, cut to milliseconds: a time with a zone, or a column.
 
     Null watermarks never match.
     """
-    bound = truncate_millis(require_utc(since, "since"))
-    return df.where(F.col(watermark) >= F.lit(bound))
-
-
-def changed_since_column(watermark: str, since: Column) -> Column:
-    """Per-row form: ``since`` is a timestamp column, truncated to milliseconds."""
-    return F.col(watermark) >= F.date_trunc("millisecond", since)
-
-
-def changed_after_id(df: DataFrame, record_id: int) -> DataFrame:
-    """Rows past a monotonic change id."""
-    return df.where(F.col("last_change_record_id") > F.lit(int(record_id)))
+    if isinstance(since, dt.datetime):
+        since = F.lit(require_utc(since, "since"))
+    return df.where(F.col(watermark) >= F.date_trunc("millisecond", since))

@@ -21,17 +21,6 @@ class MergeError(ValueError):
     """The stored and new frames cannot be merged."""
 
 
-def high_watermark(df: DataFrame, watermark: str | None, by: list[str] | tuple = ()) -> DataFrame:
-    """Largest non-null watermark (per ``by`` group); null for a snapshot resource."""
-    if watermark is None:
-        hw = F.lit(None).cast("timestamp")
-    else:
-        if watermark not in df.columns:
-            raise MergeError(f"watermark column {watermark!r} is missing")
-        hw = F.max(watermark)
-    return df.groupBy(*by).agg(hw.alias("high_watermark"), F.count("*").alias("rows"))
-
-
 def window_start_column(
     prior: Column, lookback_days: int, floor_start: Column, cursor: Column
 ) -> dict[str, Column]:
@@ -90,31 +79,29 @@ def replace_window(
     new: DataFrame,
     watermark: str,
     window_start: dt.datetime,
-    ordered: bool = False,
+    place: str | None = None,
 ) -> DataFrame:
     """Stored rows before the window (or without a watermark) plus all of ``new``.
 
     The stored side is a narrow scan and filter (``wm IS NULL OR wm < ws``
     reaches the Parquet reader as a pushed filter); kept values are cast to
     ``new``'s types with ANSI casts, so an uncastable value fails the job.
-    With ``ordered`` the result is sorted by watermark, nulls last, stored rows
-    before new ones on ties.
+    ``place`` names a column that ``new`` alone has, saying where its rows stand among equal watermarks; it
+    is null for stored rows, so that these come first where the result is sorted by it.
     """
     ws = require_utc(window_start, "window_start")
     for name, frame in (("existing", existing), ("new", new)):
         if watermark not in frame.columns:
             raise MergeError(f"{name} frame lacks the watermark column {watermark!r}")
-    old_cols, new_cols = set(existing.columns), set(new.columns)
+    old_cols, new_cols = set(existing.columns), set(new.columns) - {place}
     if old_cols != new_cols:
         raise MergeError(
             "column sets differ: only stored "
             f"{sorted(old_cols - new_cols)}, only new {sorted(new_cols - old_cols)}"
         )
     types = dict(new.dtypes)
+    value = lambda c: F.lit(None) if c == place else F.col(c)
     kept = existing.where(F.col(watermark).isNull() | (F.col(watermark) < F.lit(ws))).select(
-        *[F.col(c).cast(types[c]).alias(c) for c in new.columns]
+        *[value(c).cast(types[c]).alias(c) for c in new.columns]
     )
-    if not ordered:
-        return kept.unionByName(new)
-    merged = kept.withColumn("__origin", F.lit(0)).unionByName(new.withColumn("__origin", F.lit(1)))
-    return merged.orderBy(F.col(watermark).asc_nulls_last(), "__origin").drop("__origin")
+    return kept.unionByName(new)

@@ -4,8 +4,12 @@ A table lives under ``<path>/<format>/``. Each write goes to a fresh
 ``run-<n>/`` folder; when the data is complete, ``_manifest.json`` is renamed
 into that folder through the Hadoop FileSystem API. The current table is the
 highest-numbered run that has a manifest, so readers never see a partial or
-failed run, and data and manifest are published by the same rename. Earlier
-runs are left in place for readers still using them.
+failed run, and data and manifest are published by the same rename.
+
+A table with a watermark is laid out in one folder for each month of it, and
+the manifest lists the folders that make up the table. A run that changes a few
+months writes these alone and takes the other folders over from earlier runs.
+Earlier runs are left in place, for readers still using them and for later runs.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,23 +112,31 @@ def check_columns(df: DataFrame, schema: StructType, what: str) -> None:
         raise TableError(f"{what}: stored columns differ from the declared schema: {diff}")
 
 
-def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read the current Parquet run of a table; a missing table is an error."""
-    run = current_run(spark, path, "parquet")
-    if run is None:
-        raise TableError(f"no published parquet table under {path}")
-    df = spark.read.parquet(run)
-    if schema is not None:
-        check_columns(df, schema, path)
-        df = df.select(*[f.name for f in schema.fields])
-    return df
+def month_name(watermark: str) -> str:
+    """The name that the folders of a watermark's months begin with."""
+    return f"{watermark}_month"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the current CSV run with the declared schema; a bad value fails the read."""
-    run = current_run(spark, path, "csv")
-    if run is None:
-        raise TableError(f"no published csv table under {path}")
+def _month(folder: str) -> int | None:
+    """The month of a folder as ``yyyymm``; null for rows without a watermark."""
+    value = folder.rpartition("=")[2]
+    return int(value) if value.isdigit() else None
+
+
+def split_folders(folders: list[str], start: dt.datetime) -> tuple[list[str], list[str]]:
+    """A table's folders that end before ``start`` or hold rows without a watermark, and the others."""
+    first = start.year * 100 + start.month
+    before = [f for f in folders if _month(f) is None or _month(f) < first]
+    return before, [f for f in folders if f not in before]
+
+
+def read_folders(spark: SparkSession, path: str, folders: list[str], schema: StructType | None, fmt: str = "parquet") -> DataFrame:
+    """The rows of some folders of a table; a value that isn't of its declared type fails the read."""
+    if not folders:
+        return spark.createDataFrame([], schema or StructType())
+    found = [f"{path.rstrip('/')}/{fmt}/{folder}" for folder in folders]
+    if fmt == "parquet":
+        return spark.read.parquet(*found)
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -133,10 +145,31 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(run)
+        .csv(found)
     )
 
 
+def _published_folders(spark: SparkSession, path: str, fmt: str) -> list[str]:
+    manifest = read_manifest(spark, path, fmt)
+    if manifest is None:
+        raise TableError(f"no published {fmt} table under {path}")
+    return manifest["folders"]
+
+
+def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current Parquet run of a table; a missing table is an error."""
+    df = read_folders(spark, path, _published_folders(spark, path, "parquet"), schema)
+    if schema is not None:
+        check_columns(df, schema, path)
+        df = df.select(*[f.name for f in schema.fields])
+    return df
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the current CSV run with the declared schema; a bad value fails the read."""
+    return read_folders(spark, path, _published_folders(spark, path, "csv"), schema, "csv")
+
+
 def scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     return parquet_scan(spark, path, schema) if fmt == "parquet" else csv_scan(spark, path, schema)
 
@@ -164,6 +197,22 @@ def _writer(df: DataFrame, fmt: str, compression: str | None):
     raise TableError(f"unknown format {fmt!r}; expected one of {FORMATS}")
 
 
+def _laid_out(df: DataFrame, watermark: str, place: str | None) -> DataFrame:
+    """Rows dealt out for one folder a month, large months to several tasks.
+
+    With ``place`` they also go by watermark and then by that column, nulls first, so a table's
+    rows are in order if its folders are read as the manifest lists them and files by name.
+    """
+    month = month_name(watermark)
+    if month in df.columns:
+        raise TableError(f"the table has a column named {month}")
+    df = df.withColumn(month, F.year(watermark) * 100 + F.month(watermark))
+    if place is None:
+        return df.hint("rebalance", month)
+    order = (month, watermark, place)
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).drop(place)
+
+
 def publish(
     df: DataFrame,
     path: str,
@@ -172,49 +221,53 @@ def publish(
     compression: str | None = "snappy",
     manifest: dict,
     watermark: str | None,
-    allow_empty: bool = False,
+    taken_over: list[str] | tuple = (),
+    rows_taken_over: int = 0,
+    place: str | None = None,
     extra: dict[str, DataFrame] | None = None,
 ) -> dict:
     """Write ``df`` as a new run of the table and publish it with its manifest.
 
-    The manifest's ``record_count`` and ``most_recent_record_utc`` are measured
-    on the written files, so they describe exactly what readers will see. An
-    empty result is refused (the run stays unpublished) unless ``allow_empty``.
-    ``extra`` frames (such as the quarantine list) are written next to the data
-    in the same run folder.
+    ``taken_over`` names folders of earlier runs that belong to the table as well, with
+    ``rows_taken_over`` rows. The manifest's ``record_count`` and ``most_recent_record_utc`` are observed
+    while rows are written, so nothing is read again. An empty table is refused: the run stays unpublished.
+    ``place`` is a column to order rows by (see ``_laid_out``) that isn't stored. ``extra`` frames (such as the
+    quarantine list) are written next to the data in the same run folder.
     """
     spark = df.sparkSession
-    writer, save = _writer(df, fmt, compression)
     fs = _FS(spark, path)
     runs = _runs(fs, fmt)
     n = (runs[-1] + 1) if runs else 1
-    run_dir = fs.path(fmt, f"run-{n}")
-    run = run_dir.toString()
-    save(writer.mode("errorifexists"), run)
+    run = fs.path(fmt, f"run-{n}").toString()
+    seen = Observation()
+    rows = _laid_out(df, watermark, place) if watermark else df
+    rows = rows.observe(seen, F.count(F.lit(1)).alias("n"), (F.max(watermark) if watermark else F.lit(None).cast("timestamp")).alias("latest"))
+    writer, save = _writer(rows, fmt, compression)
+    save(writer.mode("errorifexists").partitionBy(*([month_name(watermark)] if watermark else [])), run)
     for name, frame in (extra or {}).items():
         frame.write.mode("errorifexists").parquet(fs.path(fmt, f"run-{n}", f"_{name}").toString())
-    schema = df.schema
-    written = spark.read.parquet(run) if fmt == "parquet" else (
-        spark.read.schema(schema).option("header", True).option("multiLine", True)
-        .option("escape", '"').option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(run)
-    )
-    hw = F.max(watermark) if watermark else F.lit(None).cast("timestamp")
-    stats = written.agg(F.count("*").alias("n"), hw.alias("hw")).first()
-    if stats.n == 0 and not allow_empty:
+    written, latest = seen.get["n"], seen.get["latest"]
+    folders = [f"run-{n}"]
+    if watermark:
+        own = [f"run-{n}/{name}" for name in fs.list_dirs(fs.path(fmt, f"run-{n}")) if name.startswith(f"{month_name(watermark)}=")]
+        folders = sorted([*taken_over, *own], key=lambda f: (_month(f) is None, _month(f), f))
+        dated = [f for f in folders if _month(f) is not None]
+        if latest is None and dated:  # every dated row was taken over
+            latest = read_folders(spark, path, dated[-1:], df.schema, fmt).agg(F.max(watermark)).first()[0]
+    if written + rows_taken_over == 0:
         raise TableError(f"refusing to publish an empty table at {path}")
-    if watermark and stats.n > 0 and stats.hw is None:
+    if watermark and latest is None:
         raise TableError(f"every {watermark} is null; the table would have no high watermark")
-    completed = dt.datetime.now(dt.timezone.utc)
-    record = dict(manifest)
-    record.update(
-        record_count=int(stats.n),
-        most_recent_record_utc=stats.hw.astimezone(dt.timezone.utc).isoformat() if stats.hw else None,
-        output_format=fmt,
-        compression=compression if fmt == "parquet" else None,
-        run_completed_utc=completed.isoformat(),
-        engine_version=ENGINE_VERSION,
-        run=n,
-    )
+    record = manifest | {
+        "record_count": written + rows_taken_over,
+        "most_recent_record_utc": latest.astimezone(dt.timezone.utc).isoformat() if latest else None,
+        "output_format": fmt,
+        "compression": compression if fmt == "parquet" else None,
+        "run_completed_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
+        "engine_version": ENGINE_VERSION,
+        "run": n,
+        "folders": folders,
+    }
     tmp = fs.path(fmt, f"run-{n}", "_manifest.tmp")
     fs.write_text(tmp, json.dumps(record, sort_keys=True))
     if not fs.rename(tmp, fs.path(fmt, f"run-{n}", MANIFEST)):

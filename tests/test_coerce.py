@@ -140,6 +140,6 @@ def test_no_python_udf_in_plan(spark):
 def test_times_without_seconds_and_with_long_fractions(spark):
     from fleetsync.functions.coerce import utc_timestamp
 
-    texts = {"2026-02-28T10:00Z": "10:00:00", "2026-02-28T10:00": "10:00:00", "2026-02-28 12:30+02:30": "10:00:00", "2026-02-28T10:00:01.123456789Z": "10:00:01.123456", "2026-02-28T10Z": None, "2026-02-30T10:00Z": None}
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", utc_timestamp(F.col("t")).cast("string").alias("v")).collect()
+    texts = {"2026-02-28T10:00Z": "10:00:00", "2026-02-28T10:00": "10:00:00", "2026-02-28 12:30+02:30": "10:00:00", "2026-02-28T10:00:01.123456789Z": "10:00:01.123456", "2026-02-28t11:00:00z": "11:00:00", "2026-02-28T10Z": None, "2026-02-30T10:00Z": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.expr(utc_timestamp("t")).cast("string").alias("v")).collect()
     assert {r.t: r.v for r in rows} == {t: v and f"2026-02-28 {v}" for t, v in texts.items()}

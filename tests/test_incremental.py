@@ -73,11 +73,10 @@ def test_naive_window_start_is_refused(spark):
         replace_window(frame(spark, []), frame(spark, []), "updated_at", dt.datetime(2026, 2, 1))
 
 
-def test_ordered_merge_sorts_by_watermark_nulls_last(spark):
-    out = replace_window(
-        frame(spark, [(1, "n", None), (2, "a", ts(3))]), frame(spark, [(3, "b", ts(2, 2))]), "updated_at", WS, ordered=True
-    )
-    assert [r.id for r in out.collect()] == [2, 3, 1]
+def test_stored_rows_come_first_among_equal_watermarks(spark):
+    new = frame(spark, [(3, "b", ts(2, 2))]).withColumn("place", F.lit(7))
+    out = replace_window(frame(spark, [(1, "n", None), (2, "a", ts(3))]), new, "updated_at", WS, "place")
+    assert sorted((r.id, r.place) for r in out.collect()) == [(1, None), (2, None), (3, 7)]
 
 
 DAYS = [None, dt.datetime(2025, 8, 3, tzinfo=UTC), dt.datetime(2025, 8, 9, 17, 5, 1, 250_000, tzinfo=UTC), dt.datetime(2025, 8, 19, tzinfo=UTC)]

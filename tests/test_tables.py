@@ -1,8 +1,10 @@
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from fleetsync.sources.tables import TableError, csv_scan, parquet_scan, publish, read_manifest
+from fleetsync.sources.tables import TableError, csv_scan, parquet_scan, publish, read_folders, read_manifest, split_folders
 
 SCHEMA = "odometer bigint, cost double, complaint string, cell_accepts_text boolean, last_change_date timestamp"
 ROWS = [
@@ -62,3 +64,31 @@ def test_all_null_watermark_is_refused(spark, tmp_path):
     df = spark.createDataFrame([(1, None)], "a bigint, w timestamp")
     with pytest.raises(TableError):
         publish(df, str(tmp_path / "t"), manifest=manifest(), watermark="w")
+
+
+def test_a_run_takes_over_folders_it_does_not_write(spark, tmp_path):
+    path, day = str(tmp_path / "t"), lambda m, d: dt.datetime(2026, m, d, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, day(1, 5)), (2, day(2, 5)), (3, day(3, 5)), (4, None)], "a bigint, w timestamp")
+    first = publish(rows, path, manifest=manifest(), watermark="w")
+    before, touched = split_folders(first["folders"], day(2, 20))
+    assert before == ["run-1/w_month=202601", "run-1/w_month=__HIVE_DEFAULT_PARTITION__"]
+    kept = read_folders(spark, path, touched, rows.schema).where("a = 2")
+    second = publish(kept, path, manifest=manifest(), watermark="w", taken_over=before, rows_taken_over=2)
+    assert (second["record_count"], second["most_recent_record_utc"]) == (3, "2026-02-05T00:00:00+00:00")
+    assert [p.name for p in Path(path, "parquet/run-2").iterdir() if p.is_dir()] == ["w_month=202602"]
+    assert sorted(r.a for r in parquet_scan(spark, path).collect()) == [1, 2, 4]
+    assert sorted(r.a for r in read_folders(spark, path, first["folders"], rows.schema).collect()) == [1, 2, 3, 4]
+    # Nothing dated is written: the watermark goes back to the latest month that was taken over.
+    third = publish(rows.limit(0), path, manifest=manifest(), watermark="w", taken_over=before, rows_taken_over=2)
+    assert (third["record_count"], third["most_recent_record_utc"]) == (2, "2026-01-05T00:00:00+00:00")
+
+
+def test_rows_are_stored_in_order(spark, tmp_path):
+    start = dt.datetime(2026, 1, 30, tzinfo=dt.timezone.utc)
+    rows = [(i, None if i % 7 == 0 else start + dt.timedelta(hours=i * 37 % 50), None if i % 3 else i) for i in range(400)]
+    df = spark.createDataFrame(rows, "a bigint, w timestamp, place int").repartition(5)
+    folders = publish(df, str(tmp_path / "t"), manifest=manifest(), watermark="w", place="place")["folders"]
+    files = [f for folder in folders for f in sorted(Path(tmp_path, "t/parquet", folder).glob("*.parquet"))]
+    stored = [r["a"] for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+    key = {a: (w is None, w or start, place is not None, place or 0) for a, w, place in rows}
+    assert [key[a] for a in stored] == sorted(key.values()) and sorted(stored) == list(range(400))
