@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.timeline import asof_join, last_before
 from ..session import configure, read_table
 from .fleet import _level
 from .stored import current_maintenance_lines, current_vehicles
@@ -147,15 +148,15 @@ def repair_odometer_regressions_frame(lines: DataFrame) -> DataFrame:
         .agg(F.min("repair_date").alias("repair_date"), F.max("odometer").alias("odometer"))
         .where(F.col("repair_date").isNotNull() & F.col("odometer").isNotNull())
     )
-    w = Window.partitionBy("lessor_vehicle_number").orderBy("repair_date", "po_number")
+    orders = orders.withColumn("month", F.date_trunc("month", "repair_date"))
+    previous = F.struct("po_number", "odometer")
     return (
-        orders.select(
-            "*",
-            F.lag("po_number").over(w).alias("previous_po_number"),
-            F.lag("odometer").over(w).alias("previous_odometer"),
+        last_before(orders, ["lessor_vehicle_number"], "month", ["repair_date", "po_number"], previous, "previous")
+        .where(F.col("odometer") < F.col("previous.odometer"))
+        .select(
+            "lessor_vehicle_number", "po_number", "repair_date", "odometer",
+            F.col("previous.po_number").alias("previous_po_number"), F.col("previous.odometer").alias("previous_odometer"),
         )
-        .where(F.col("odometer") < F.col("previous_odometer"))
-        .select("lessor_vehicle_number", "po_number", "repair_date", "odometer", "previous_po_number", "previous_odometer")
     )
 
 
@@ -164,6 +165,26 @@ def repair_odometer_regressions(spark: SparkSession, base: str) -> DataFrame:
     return repair_odometer_regressions_frame(_lines(spark, base))
 
 
+def driver_maintenance_cost_frame(lines: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """A line belongs to the driver named by its vehicle's latest version at the repair date.
+
+    Of versions with the same change time, the one with the greatest record id counts, then the one with the smallest email.
+    """
+    number, email = "lessor_vehicle_number", F.lower("email")
+    first = F.min(F.struct(F.col("last_change_record_id").isNull(), -F.col("last_change_record_id"), email.isNull(), email.alias("email")))
+    versions = vehicles.dropna(subset=[number, "last_change_date"]).groupBy(number, "last_change_date").agg(first["email"].alias("email"))
+    repairs = lines.where(F.col("repair_date").isNotNull()).select(number, "repair_date", "cost")
+    charged = asof_join(repairs, versions, number, "repair_date", "last_change_date")
+    return charged.groupBy(F.col("version.email").alias("email")).agg(
+        F.count("*").alias("lines"), F.countDistinct(number).alias("vehicles"), _sum0("cost").alias("cost")
+    )
+
+
+def driver_maintenance_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Maintenance lines and cost by the driver who held the vehicle when it was repaired."""
+    return driver_maintenance_cost_frame(_lines(spark, base), read_table(spark, base, "vehicles"))
+
+
 def repeat_repairs_frame(lines: DataFrame, within_days: int = 30) -> DataFrame:
     """Repairs whose predecessor on the same vehicle with the same code is at most ``within_days`` older."""
     identifiers = ["lessor_vehicle_number", "ata_code", "po_number"]

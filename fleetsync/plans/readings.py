@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.timeline import last_before, numbered, with_neighbours
 from ..session import configure, read_table
 from .stored import current_maintenance_lines, current_vehicles
 
@@ -110,14 +111,19 @@ def odometer_reading_anomalies_frame(odometer: DataFrame, lines: DataFrame) -> D
         )
     ).where(F.col("lessor_vehicle_number").isNotNull() & F.col("reading_date").isNotNull() & F.col("odometer").isNotNull())
     readings = readings.dropDuplicates(["lessor_vehicle_number", "reading_date", "odometer", "source"])
-    w = Window.partitionBy("lessor_vehicle_number").orderBy("reading_date", "odometer", "source")
+    vehicle = ["lessor_vehicle_number"]
+    readings = numbered(readings, vehicle, "reading_date", ["odometer", "source"])
+    steps = {"one_before": -1, "two_before": -2, "one_after": 1, "two_after": 2}
+    readings = with_neighbours(readings, vehicle, {name: ("odometer", n) for name, n in steps.items()})
+    off = lambda wrong: F.coalesce(wrong.cast("int"), F.lit(0))
     value = F.col("odometer")
-    lower = sum(F.coalesce((F.lag("odometer", n).over(w) > value).cast("int"), F.lit(0)) for n in (1, 2))
-    higher = sum(F.coalesce((F.lead("odometer", n).over(w) < value).cast("int"), F.lit(0)) for n in (1, 2))
-    readings = readings.withColumns({"lower": lower, "higher": higher})
+    readings = readings.withColumns({
+        "lower": off(F.col("one_before") > value) + off(F.col("two_before") > value),
+        "higher": off(F.col("one_after") < value) + off(F.col("two_after") < value),
+    })
     in_order = F.when(F.col("lower") + F.col("higher") < 2, F.struct("reading_date", "odometer"))
-    before = F.last(in_order, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    paired = readings.withColumns({"wrong": in_order.isNull(), "before": before}).select(
+    readings = last_before(readings, vehicle, "stretch", ["place"], in_order, "before")
+    paired = readings.withColumn("wrong", in_order.isNull()).select(
         "*", F.col("before.reading_date").alias("previous_date"), F.col("before.odometer").alias("previous_odometer")
     )
     days = (F.unix_micros("reading_date") - F.unix_micros("previous_date")) / F.lit(86_400_000_000)
