@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import configure, read_table
+from ..operators.near import one_character_apart
+from ..session import configure, materialize, read_table
 from .stored import current_vehicles
 
 LEASE_REFERENCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -116,6 +118,21 @@ def telematics_coverage(spark: SparkSession, base: str) -> DataFrame:
     return telematics_coverage_frame(_vehicles(spark, base, repeats=True))
 
 
+def unmatched_vins_frame(records: list[DataFrame], vehicles: DataFrame) -> DataFrame:
+    vins = reduce(DataFrame.union, [df.select(F.upper("vin").alias("vin")) for df in records]).where(F.col("vin").isNotNull())
+    known = vehicles.select(F.upper("vin").alias("vin")).dropna().distinct()
+    unmatched = materialize(vins.groupBy("vin").agg(F.count("*").alias("records")).join(known, "vin", "left_anti"))
+    near = one_character_apart(unmatched.select("vin"), known).groupBy(F.col("value").alias("vin")).agg(F.array_sort(F.collect_set("near")).alias("suggestions"))
+    return unmatched.join(near, "vin", "left").select("vin", "records", F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions"))
+
+
+def unmatched_vins(spark: SparkSession, base: str) -> DataFrame:
+    """VINs of readings and purchase-order lines that no vehicle has, with those of vehicles that are one typing error away."""
+    configure(spark)
+    records = [read_table(spark, base, t) for t in ("odometer", "engine_hours", "maintenance_purchase_orders")]
+    return unmatched_vins_frame(records, read_table(spark, base, "vehicles"))
+
+
 def vehicle_driver_status_frame(vehicles: DataFrame, contacts: DataFrame) -> DataFrame:
     """Drivers are found by email in any case; an email's latest contact rows decide on its driver."""
     email = F.lower("email").alias("email")

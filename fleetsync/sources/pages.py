@@ -100,6 +100,16 @@ def parsed_pages(landed: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
+def walk_stop(malformed: Column) -> Column:
+    """Why a walk ends at a page, from the columns of its header; null if it goes on."""
+    return (
+        F.when(malformed, F.lit("malformed"))
+        .when(F.col("n_items") == 0, F.lit("empty_page"))
+        .when(~F.col("has_page_info"), F.lit("no_page_info"))
+        .when(F.col("page_number") >= F.col("total_pages"), F.lit("last_page"))
+    )
+
+
 def page_headers(pages: DataFrame) -> DataFrame:
     """One row per ``(pull_id, page_number)`` without its records, and the walk decision it forces.
 
@@ -112,19 +122,13 @@ def page_headers(pages: DataFrame) -> DataFrame:
     )
     page = first.select("pull_id", "page_number", "consistent", "first.*")
     malformed = F.col("reason").isNotNull() | ~F.col("consistent")
-    stop = (
-        F.when(malformed, F.lit("malformed"))
-        .when(F.col("n_items") == 0, F.lit("empty_page"))
-        .when(~F.col("has_page_info"), F.lit("no_page_info"))
-        .when(F.col("page_number") >= F.col("total_pages"), F.lit("last_page"))
-    )
     return page.select(
         "pull_id",
         "page_number",
         "page_id",
         F.when(~malformed, F.col("total_count")).alias("total_count"),
         F.when(malformed, F.lit(0)).otherwise(F.col("n_items")).alias("n_items"),
-        stop.alias("stop"),
+        walk_stop(malformed).alias("stop"),
     )
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -197,20 +197,18 @@ def _writer(df: DataFrame, fmt: str, compression: str | None):
     raise TableError(f"unknown format {fmt!r}; expected one of {FORMATS}")
 
 
-def _laid_out(df: DataFrame, watermark: str, place: str | None) -> DataFrame:
-    """Rows dealt out for one folder a month, large months to several tasks.
+def _laid_out(df: DataFrame, name: str, value: Column, order: tuple[str, ...] | None) -> DataFrame:
+    """Rows dealt out for one folder for each ``value``, large ones to several tasks.
 
-    With ``place`` they also go by watermark and then by that column, nulls first, so a table's
-    rows are in order if its folders are read as the manifest lists them and files by name.
+    With ``order`` they also go by these columns, nulls first, so a table's rows are in order if its
+    folders are read as the manifest lists them and files by name. The last of them isn't stored.
     """
-    month = month_name(watermark)
-    if month in df.columns:
-        raise TableError(f"the table has a column named {month}")
-    df = df.withColumn(month, F.year(watermark) * 100 + F.month(watermark))
-    if place is None:
-        return df.hint("rebalance", month)
-    order = (month, watermark, place)
-    return df.repartitionByRange(*order).sortWithinPartitions(*order).drop(place)
+    if name in df.columns:
+        raise TableError(f"the table has a column named {name}")
+    df = df.withColumn(name, value)
+    if order is None:
+        return df.hint("rebalance", name)
+    return df.repartitionByRange(name, *order).sortWithinPartitions(name, *order).drop(order[-1])
 
 
 def publish(
@@ -224,14 +222,17 @@ def publish(
     taken_over: list[str] | tuple = (),
     rows_taken_over: int = 0,
     place: str | None = None,
+    by: tuple[str, Column] | None = None,
+    allow_empty: bool = False,
     extra: dict[str, DataFrame] | None = None,
 ) -> dict:
     """Write ``df`` as a new run of the table and publish it with its manifest.
 
     ``taken_over`` names folders of earlier runs that belong to the table as well, with
     ``rows_taken_over`` rows. The manifest's ``record_count`` and ``most_recent_record_utc`` are observed
-    while rows are written, so nothing is read again. An empty table is refused: the run stays unpublished.
-    ``place`` is a column to order rows by (see ``_laid_out``) that isn't stored. ``extra`` frames (such as the
+    while rows are written, so nothing is read again. An empty table is refused unless ``allow_empty``: the run stays unpublished.
+    ``place`` is a column that isn't stored, by which rows of equal watermarks are ordered. ``by`` names another value
+    than the month to lay a table without a watermark out by. ``extra`` frames (such as the
     quarantine list) are written next to the data in the same run folder.
     """
     spark = df.sparkSession
@@ -240,21 +241,24 @@ def publish(
     n = (runs[-1] + 1) if runs else 1
     run = fs.path(fmt, f"run-{n}").toString()
     seen = Observation()
-    rows = _laid_out(df, watermark, place) if watermark else df
+    if watermark:
+        by = month_name(watermark), F.year(watermark) * 100 + F.month(watermark)
+    rows = _laid_out(df, *by, (watermark, place) if place else None) if by else df
     rows = rows.observe(seen, F.count(F.lit(1)).alias("n"), (F.max(watermark) if watermark else F.lit(None).cast("timestamp")).alias("latest"))
     writer, save = _writer(rows, fmt, compression)
-    save(writer.mode("errorifexists").partitionBy(*([month_name(watermark)] if watermark else [])), run)
+    save(writer.mode("errorifexists").partitionBy(*([by[0]] if by else [])), run)
     for name, frame in (extra or {}).items():
         frame.write.mode("errorifexists").parquet(fs.path(fmt, f"run-{n}", f"_{name}").toString())
     written, latest = seen.get["n"], seen.get["latest"]
     folders = [f"run-{n}"]
+    if by:
+        folders = own = [f"run-{n}/{name}" for name in fs.list_dirs(fs.path(fmt, f"run-{n}")) if name.startswith(f"{by[0]}=")]
     if watermark:
-        own = [f"run-{n}/{name}" for name in fs.list_dirs(fs.path(fmt, f"run-{n}")) if name.startswith(f"{month_name(watermark)}=")]
         folders = sorted([*taken_over, *own], key=lambda f: (_month(f) is None, _month(f), f))
         dated = [f for f in folders if _month(f) is not None]
         if latest is None and dated:  # every dated row was taken over
             latest = read_folders(spark, path, dated[-1:], df.schema, fmt).agg(F.max(watermark)).first()[0]
-    if written + rows_taken_over == 0:
+    if written + rows_taken_over == 0 and not allow_empty:
         raise TableError(f"refusing to publish an empty table at {path}")
     if watermark and latest is None:
         raise TableError(f"every {watermark} is null; the table would have no high watermark")
