@@ -11,8 +11,8 @@ from ..functions.hashing import EMPTY_FILTERS_HASH
 from ..operators.incremental import window_start_column
 from ..operators.versions import current_versions, version_counts
 from ..resources import RESOURCES, get_spec
-from ..session import configure, read_table
-from ..sources.tables import ENGINE_VERSION
+from ..session import configure, read_table, work_folder
+from ..sources.tables import ENGINE_VERSION, TableError, save_parquet
 
 
 def stored(spark: SparkSession, base: str, resource: str) -> DataFrame:
@@ -164,41 +164,26 @@ def table_manifest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-
-
 def parquet_roundtrip(df: DataFrame, folder: str, codecs=("snappy", "gzip", "zstd", "lz4", "none")) -> DataFrame:
-    """Write ``df`` with each Parquet codec, read it back and compare as multisets.
+    """Writes ``df`` with each Parquet codec, reads all copies back and compares them as multisets.
 
-    The comparison is two anti-joins-with-counts over all columns (a grouped
-    count of each side, then a full join), so it is exact for repeated rows and
-    needs no driver-side collection.
+    Every distinct row is counted once for the original and once for each copy, in one pass; copies
+    are identical if all of their counts are the original's.
     """
-    from ..sources.tables import _SPARK_CODEC, TableError
-
-    spark = df.sparkSession
-    if df.limit(1).count() == 0:
+    spark, copies = df.sparkSession, []
+    if df.isEmpty():
         raise TableError("refusing to write an empty table")
-    cols = df.columns
-    want = df.groupBy(*cols).agg(F.count("*").alias("__n"))
-    rows = []
     for codec in codecs:
-        if codec == "brotli":
-            raise TableError("brotli Parquet output is not available in this Spark build")
-        path = f"{folder}/{codec}"
-        df.write.option("compression", _SPARK_CODEC[codec]).mode("errorifexists").parquet(path)
-        back = spark.read.parquet(path)
-        same_schema = [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in df.schema.fields]
-        got = back.groupBy(*cols).agg(F.count("*").alias("__m"))
-        diff = want.join(got, [want[c].eqNullSafe(got[c]) for c in cols], "full_outer").where(
-            ~F.coalesce(want["__n"] == got["__m"], F.lit(False))
-        )
-        n_back = back.count()
-        rows.append((codec, n_back, bool(same_schema and diff.limit(1).count() == 0)))
-    return spark.createDataFrame(rows, "codec string, record_count bigint, identical boolean")
+        save_parquet(df, f"{folder}/{codec}", codec)
+        copies.append(spark.read.parquet(f"{folder}/{codec}"))
+    everything = _union([table.select(*df.columns, F.lit(i).alias("__copy")) for i, table in enumerate([df, *copies])])
+    counts = [F.count_if(F.col("__copy") == i).alias(f"__n{i}") for i in range(len(copies) + 1)]
+    rows = everything.groupBy(*df.columns).agg(*counts)
+    found = rows.agg(*[F.sum(f"__n{i}").alias(f"n{i}") for i in range(1, len(copies) + 1)], *[F.max(F.col(f"__n{i}") != F.col("__n0")).alias(f"off{i}") for i in range(1, len(copies) + 1)]).first()
+    report = [(codec, found[f"n{i}"], copy.dtypes == df.dtypes and not found[f"off{i}"]) for i, (codec, copy) in enumerate(zip(codecs, copies), 1)]
+    return spark.createDataFrame(report, "codec string, record_count bigint, identical boolean")
 
 
 def parquet_roundtrip_codecs(spark: SparkSession, base: str) -> DataFrame:
     """The stored purchase-order lines written with every supported codec and read back."""
-    from ..session import work_folder
-
     return parquet_roundtrip(stored(spark, base, "maintenance_purchase_orders"), work_folder(spark, "parquet_roundtrip"))

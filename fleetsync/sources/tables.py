@@ -112,6 +112,12 @@ def check_columns(df: DataFrame, schema: StructType, what: str) -> None:
         raise TableError(f"{what}: stored columns differ from the declared schema: {diff}")
 
 
+def save_parquet(df: DataFrame, folder: str, codec: str) -> None:
+    """Writes a new folder of Parquet files with one of the codecs."""
+    writer, save = _writer(df, "parquet", codec)
+    save(writer.mode("errorifexists"), folder)
+
+
 def month_name(watermark: str) -> str:
     """The name that the folders of a watermark's months begin with."""
     return f"{watermark}_month"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..session import configure, work_folder
 from ..sources.pages import parse_envelope, walk_stop
-from .jobs import LANDED_SCHEMA, stream_table
+from .jobs import LANDED_SCHEMA, run_updates, stream_table
 
 HEADERS = "numbers array<bigint>, landed array<bigint>, bodies array<bigint>, stops array<string>"
 RESULT = "pull_id string, state string, stop_reason string, pages_kept bigint, completed_at timestamp"
@@ -64,26 +64,8 @@ def pull_completion(landed: DataFrame, work: str) -> DataFrame:
 
     The headers of a pull's pages are kept for good, some 40 bytes each, since a late page may still complete it or contradict another one.
     """
-    changes = f"{work}/changes"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch that is repeated after a failure replaces its own folder.
-        batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-
-    query = (
-        streamed_headers(landed)
-        .groupBy("pull_id")
-        .applyInPandasWithState(advance, RESULT, HEADERS, "update", GroupStateTimeout.NoTimeout)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    told = landed.sparkSession.read.schema(f"{RESULT}, batch bigint").parquet(changes)
-    columns = [c for c in told.columns if c not in ("pull_id", "batch")]
-    return told.groupBy("pull_id").agg(F.max_by(F.struct(*columns), "batch").alias("latest")).select("pull_id", "latest.*")
+    told = streamed_headers(landed).groupBy("pull_id").applyInPandasWithState(advance, RESULT, HEADERS, "update", GroupStateTimeout.NoTimeout)
+    return run_updates(told, ["pull_id"], work)
 
 
 def stream_pull_completion(spark: SparkSession, base: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Structured Streaming jobs over stored tables and landed pages.
 
-Each job reads its input folder as a file stream, keeps its aggregation state
-in Spark's state store under a checkpoint folder, and rewrites the complete
-result after every micro-batch. ``availableNow`` processes everything present
-and stops, so a call always terminates; rerunning with the same checkpoint
-resumes from the files already seen.
+Each job reads its input folder as a file stream, keeps its state in Spark's
+state store under a checkpoint folder, and writes what each micro-batch changed.
+``availableNow`` processes everything present and stops, so a call always
+terminates; rerunning with the same checkpoint resumes from the files already seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from ..session import configure, work_folder
 LANDED_SCHEMA = "pull_id string, page_number bigint, landed_at timestamp, body string"
 
 
-def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1_000) -> DataFrame:
     """Read a Parquet table as a file stream.
 
     A folder is streamed as it is; a single file is streamed through its
@@ -33,29 +34,41 @@ def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int =
     return reader.parquet(path)
 
 
-def run_complete(agg: DataFrame, work: str) -> DataFrame:
-    """Run a streaming aggregation to the end of its input; return the final result.
-
-    Every micro-batch receives the complete aggregate and replaces the result
-    folder with it; the last batch leaves the final answer.
-    """
-    spark = agg.sparkSession
-    result = f"{work}/result"
+def _run(stream: DataFrame, mode: str, work: str, folder: Callable[[int], str]) -> None:
+    """Runs a stream to the end of its input and writes each batch's rows to its ``folder``; a repeated batch replaces its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.write.mode("overwrite").parquet(folder(batch_id))
 
     query = (
-        agg.writeStream.outputMode("complete")
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{work}/checkpoint")
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(result)
+
+
+def run_updates(stream: DataFrame, key: list[str], work: str) -> DataFrame:
+    """Runs a stream whose batches bring new rows for some keys; returns the latest row of every key.
+
+    Each batch writes the keys that it changed and nothing else.
+    """
+    _run(stream, "update", work, lambda batch_id: f"{work}/changes/batch={batch_id}")
+    changes = stream.sparkSession.read.schema(f"{_ddl(stream)}, batch bigint").parquet(f"{work}/changes")
+    values = [c for c in stream.columns if c not in key]
+    return changes.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("latest")).select(*key, "latest.*").select(*stream.columns)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
+def run_complete(agg: DataFrame, work: str) -> DataFrame:
+    """Runs an aggregation whose groups may merge, such as sessions; every batch replaces the whole result."""
+    _run(agg, "complete", work, lambda _: f"{work}/result")
+    return agg.sparkSession.read.parquet(f"{work}/result")
 
 
 def hourly_change_counts(lines: DataFrame) -> DataFrame:
@@ -73,7 +86,7 @@ def stream_change_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     spec = get_spec("maintenance_purchase_orders")
     src = stream_table(spark, f"{base}/maintenance_purchase_orders.parquet", spec.schema)
-    return run_complete(hourly_change_counts(src), work_folder(spark, "stream_change_counts_hourly"))
+    return run_updates(hourly_change_counts(src), ["window_start"], work_folder(spark, "stream_change_counts_hourly"))
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -98,7 +111,7 @@ def stream_latest_odometer(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     spec = get_spec("odometer")
     src = stream_table(spark, f"{base}/odometer.parquet", spec.schema)
-    return run_complete(latest_readings(src), work_folder(spark, "stream_latest_odometer"))
+    return run_updates(latest_readings(src), ["vehicle_id"], work_folder(spark, "stream_latest_odometer"))
 
 
 def pull_sessions(pages: DataFrame, gap: str = "30 minutes") -> DataFrame:
