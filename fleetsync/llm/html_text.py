@@ -51,10 +51,11 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool, tuple]] = []
+        self.lines: list[tuple[str, int, int, int, tuple]] = []
         self.text: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, int, bool, tuple]] = [("", False, 0, False, ())]  # element, skipped, region, in an article, doubts
+        # Element, skipped, region, 1 + the doubts around the article that it lies in or 0, doubts.
+        self.open: list[tuple[str, bool, int, int, tuple]] = [("", False, 0, 0, ())]
         self.regions = self.doubts = 0
 
     def end_line(self) -> None:
@@ -86,7 +87,7 @@ class _Lines(HTMLParser):
         if tag in REGIONS and not article:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, skipped or tag in SKIPPED or tag == "header" and not article, region, article or tag in ARTICLES, doubts))
+        self.open.append((tag, skipped or tag in SKIPPED or tag == "header" and not article, region, article or (tag in ARTICLES and 1 + len(doubts)), doubts))
 
     def end_head(self) -> None:
         """The closing tag of a head may be missing."""
@@ -137,17 +138,18 @@ def smoothed(values: list[float], deviation: float = SMOOTHING) -> list[float]:
     return out
 
 
-def trusted(lines: list[tuple[str, int, int, bool, tuple]]) -> list[tuple[str, int, int, bool]]:
+def trusted(lines: list[tuple[str, int, int, int, tuple]]) -> list[tuple[str, int, int, int]]:
     """The lines outside forms and marked elements, and those inside the ones that hold the page's text.
 
-    Each such element is weighed by its dense text against that beside it, from the outermost
+    If an article with text stands outside of all of them, those beside it are left out, however short it is. Else each such element is weighed by its dense text against that beside it, from the outermost
     inwards. The tags of lines left out count for the next line.
     """
     if not any(doubts for *_, doubts in lines):
         return [line[:-1] for line in lines]
     own = [log1p(len(text) / max(1, tags)) for text, tags, *_ in lines]
     bound = 0.5 * sum(o * len(line[0]) for o, line in zip(own, lines)) / sum(len(line[0]) for line in lines)
-    kept, groups, depth = set(), [range(len(lines))], 0
+    free = any(article == 1 for _, _, _, article, _ in lines)
+    kept, groups, depth = set(), [[i for i, (_, _, _, article, doubts) in enumerate(lines) if article == 1 or not doubts or not free]], 0
     while groups:
         inner = []
         for group in groups:
@@ -190,7 +192,7 @@ def main_text(html: str | None) -> str:
 
     Menus, headers, footers, sidebars and scripts are left out by element. Forms, and what class,
     id or role mark as notices, adverts, comments and the like, are left out unless they hold most
-    of the dense text. Of the lines that remain, each gets the logarithm
+    of the dense text and no article stands beside them. Of the lines that remain, each gets the logarithm
     of its characters per tag, smoothed over its neighbours; lines above half the mean,
     weighted by length, are dense, unless their own ratio is below half of that. An article is kept whole if any of its lines is dense;
     elsewhere a region keeps its dense lines, and the short ones without links between them.
