@@ -19,7 +19,8 @@ SAMPLE_PER_LANGUAGE = 300  # labelled rows the model is fitted on, for each lang
 SNIPPET_WORDS = (2, 5, 12, 30, 80)  # texts are cut into pieces of these lengths, so that short texts are learnt too
 PASSES = 3
 RATE = 0.5
-REJECTED_BELOW = 0.9  # times the lowest probability that a held-back text of a known language gets
+LOST = 0.002  # share of texts in known languages that the bound on familiarity may reject where it can't tell them from others
+SLICE = 20_000  # words of a text that are looked up at once
 
 
 def subwords(words: list[str]) -> np.ndarray:
@@ -39,20 +40,56 @@ def subwords(words: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores of each bucket for each language, as embeddings and softmax weights multiply out to."""
+    """What each bucket says of each language: its score, as embeddings and softmax weights multiply out to, and how common it is there."""
 
     languages: tuple[str, ...]
-    scores: bytes  # float32, buckets by languages
+    tables: bytes  # float32, buckets by the languages' scores and then the logarithms of the bucket's shares
     bias: tuple[float, ...]
-    sharpness: float  # makes the probabilities agree with held-back texts
-    least: float  # texts whose language is less probable are rejected
-
-    def probabilities(self, text: str) -> np.ndarray:
-        weights = np.frombuffer(self.scores, np.float32).reshape(BUCKETS, -1)
-        raw = self.sharpness * (weights.take(subwords(text.lower().split()), 0).mean(0) + self.bias)
+    sharpness: float = 1.0  # makes the probabilities agree with held-back texts
+    bounds: tuple[float, ...] = ()  # the least familiar that texts may be, by the binary logarithm of their subwords
+
+    def means(self, text: str) -> tuple[int, np.ndarray, np.ndarray]:
+        """Subwords of a text, and the means of their scores and of the logarithms of their shares."""
+        table = np.frombuffer(self.tables, np.float32).reshape(BUCKETS, -1)
+        words, count, total = text.lower().split(), 0, np.zeros(table.shape[1])
+        for i in range(0, len(words), SLICE):
+            found = subwords(words[i : i + SLICE])
+            count, total = count + len(found), total + table.take(found, 0).sum(0, np.float64)
+        return count, *np.split(total / count, 2)
+
+    def probabilities(self, scores: np.ndarray) -> np.ndarray:
+        raw = self.sharpness * (scores + self.bias)
         raw = np.exp(raw - raw.max())
         return raw / raw.sum()
 
+    def identified(self, text: str) -> tuple[str, float, bool]:
+        """Language, probability, and whether the text's subwords are familiar enough for it."""
+        count, scores, shares = self.means(text)
+        p = self.probabilities(scores)
+        best = int(p.argmax())
+        return self.languages[best], float(p[best]), bool(not self.bounds or shares[best] >= self.bounds[min(size_class(count), len(self.bounds) - 1)])
+
+
+def size_class(count: int) -> int:
+    return count.bit_length()
+
+
+def familiarity_bounds(known: list[tuple[int, float]], unknown: list[tuple[int, float]]) -> tuple[float, ...]:
+    """The least familiar that a text may be, for each size class, from ``(subwords, familiarity)`` of texts.
+
+    It lies halfway between nearly all texts in known languages and nearly all others; where
+    these overlap, as for very short texts, it rejects ``LOST`` of the known ones.
+    """
+    bounds, of = [], lambda texts, size: np.array([f for n, f in texts if size_class(n) == size])
+    for size in range(max((size_class(n) for n, _ in known), default=-1) + 1):
+        ours, others = of(known, size), of(unknown, size)
+        if not len(ours):
+            bounds.append(bounds[-1] if bounds else -np.inf)
+            continue
+        low, high = np.quantile(ours, LOST), np.quantile(others, 0.99) if len(others) else -np.inf
+        bounds.append(float(low if high >= low or not len(others) else (low + high) / 2))
+    return tuple(bounds)
+
 
 def _snippets(text: str) -> Iterable[np.ndarray]:
     words = text.lower().split()
@@ -66,8 +103,9 @@ def _snippets(text: str) -> Iterable[np.ndarray]:
 def fit(rows: Iterable[tuple[str, str]], seed: int = 0) -> LanguageModel:
     """Fits embeddings and weights by stochastic gradient descent on ``(text, language)`` rows.
 
-    Every fifth row is held back. On those the sharpness of the probabilities is set, and the
-    bound below which a text is rejected, which lets through all of them.
+    Every fifth row is held back. On those the sharpness of the probabilities is set, and the bounds
+    below which a text is too unfamiliar: each held-back text, whole and in pieces, counts as one in a known language, and, judged by
+    the other languages alone, as one in a language that was left out.
     """
     rows = [(text, language) for text, language in rows if language is not None and has_letter(text)]
     languages = tuple(sorted({language for _, language in rows})) or (UNDETERMINED,)
@@ -92,20 +130,36 @@ def fit(rows: Iterable[tuple[str, str]], seed: int = 0) -> LanguageModel:
         weights -= rate * np.outer(mean, error)
         bias -= rate * 0.1 * error
         np.subtract.at(vectors, buckets, rate * back / len(buckets) * 20)
-    scores = (vectors @ weights).astype(np.float32).tobytes()
-    model = LanguageModel(languages, scores, tuple(bias.tolist()), 1.0, 0.0)
+    shares = np.ones((BUCKETS, k))
+    for i in range(k):
+        shares[:, i] += np.bincount(np.concatenate([buckets for buckets, language in examples if language == i] or [[]]).astype(int), minlength=BUCKETS)
+    tables = np.hstack([vectors @ weights, np.log(shares / shares.sum(0))]).astype(np.float32).tobytes()
+    model = LanguageModel(languages, tables, tuple(bias.tolist()))
     if not held:
         return model
     truth = np.array([languages.index(language) for _, language in held])
-    logs = np.log(np.array([model.probabilities(text) for text, _ in held]) + 1e-30)
+    logs = np.log(np.array([model.probabilities(model.means(text)[1]) for text, _ in held]) + 1e-30)
 
     def sharpened(s: float) -> np.ndarray:
         p = np.exp(s * (logs - logs.max(1, keepdims=True)))
         return p / p.sum(1, keepdims=True)
 
     sharpness = min((0.25, 0.5, 1.0, 1.5, 2.0, 3.0), key=lambda s: -np.log(sharpened(s)[np.arange(len(held)), truth] + 1e-9).mean())
-    least = float(min(0.5, REJECTED_BELOW * sharpened(sharpness).max(1).min()))
-    return LanguageModel(languages, scores, model.bias, sharpness, least)
+    known, unknown = [], []
+    for (text, _), language in zip(held, truth):
+        words, at = text.split(), 0
+        pieces = [text]
+        for turn in range(len(words)):
+            n = SNIPPET_WORDS[turn % len(SNIPPET_WORDS)]
+            if at + n > len(words):
+                break
+            pieces.append(" ".join(words[at : at + n]))
+            at += n
+        for piece in pieces:
+            count, _, shares = model.means(piece)
+            known.append((count, shares[language]))
+            unknown.append((count, max(np.delete(shares, language), default=-np.inf)))
+    return LanguageModel(languages, tables, model.bias, sharpness, familiarity_bounds(known, [u for u in unknown if u[1] > -np.inf]))
 
 
 def fit_on(documents: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -128,12 +182,7 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
     def identified(texts: pa.Array) -> pa.Array:
         found = []
         for text in texts.to_pylist():
-            if has_letter(text):
-                p = model.probabilities(text)
-                best = int(p.argmax())
-                found.append((model.languages[best], float(p[best]), bool(p[best] >= model.least)))
-            else:
-                found.append((UNDETERMINED, 0.0, False))
+            found.append(model.identified(text) if has_letter(text) else (UNDETERMINED, 0.0, False))
         return pa.StructArray.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))],
             ["language", "score", "accepted"],

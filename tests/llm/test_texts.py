@@ -64,6 +64,16 @@ def test_wrappers_and_open_heads_keep_their_text(page):
     assert text.count("running") == 12 and "here. 7 Many" in text and "reader" not in text and "T " not in text
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+@pytest.mark.parametrize("beside", ["div class='cookie-notice'", "div id=sidebar", "form action=/", "section class=comments", "div id=comments><article", "div class=ad"])
+def test_short_articles_stand_alone(element, beside):
+    long, tag = "<p>" + "Many words of running text stand here. " * 20 + "</p>", beside.split()[0]
+    around = f"<{beside}>{long}{long}</{tag}>"
+    article = f"<{element}><h1>A title</h1><p>One short sentence about something.</p></{element}>"
+    for body in (around + article, article + around, f"<div class=page>{article}{around}</div>"):
+        assert html_text.main_text(f"<html><body>{body}</body></html>") == "A title One short sentence about something."
+
+
 def test_license_notices(spark):
     texts = [
         "One line.\nReleased under the MIT license\nLicensed under the Apache License, version 2.0.\nreleased under the MIT License!",
@@ -112,6 +122,16 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert [tuple(r.f) for r in odd] == [("und", 0.0, False)] * 3
 
 
+def test_texts_in_other_languages_are_rejected(spark, data_dir):
+    rows = read_table(spark, f"{data_dir}/sf0.1", "documents").where("lang IS NOT NULL AND length(text) > 200")
+    rows = [(r.text, r.lang) for r in rows.where(F.crc32(F.col("doc_id").cast("string")) % 8 == 0).select("text", "lang").collect()]
+    for other in sorted({lang for _, lang in rows}):
+        model = language_id.fit([row for row in rows[::2] if row[1] != other])
+        unknown = [model.identified(text)[2] for text, lang in rows[1::2] if lang == other]
+        known = [model.identified(text)[2] for text, lang in rows[1::2] if lang != other]
+        assert sum(unknown) <= 0.2 * len(unknown) and sum(known) >= 0.99 * len(known), (other, sum(unknown), len(unknown), sum(known), len(known))
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     base = f"{data_dir}/sf0.1"
     rows = read_table(spark, base, "documents").join(read_table(spark, base, "labels"), "doc_id").withColumn("new", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
