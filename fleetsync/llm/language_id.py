@@ -77,17 +77,17 @@ def size_class(count: int) -> int:
 def familiarity_bounds(known: list[tuple[int, float]], unknown: list[tuple[int, float]]) -> tuple[float, ...]:
     """The least familiar that a text may be, for each size class, from ``(subwords, familiarity)`` of texts.
 
-    It lies halfway between nearly all texts in known languages and nearly all others; where
-    these overlap, as for very short texts, it rejects ``LOST`` of the known ones.
+    It lies between nearly all texts in known languages and nearly all others, nearer to the latter; where
+    these overlap, as for very short texts, it rejects ``LOST`` of the known ones. Neighbouring classes count too.
     """
-    bounds, of = [], lambda texts, size: np.array([f for n, f in texts if size_class(n) == size])
+    bounds, of = [], lambda texts, size: np.array([f for n, f in texts if abs(size_class(n) - size) <= 1])
     for size in range(max((size_class(n) for n, _ in known), default=-1) + 1):
         ours, others = of(known, size), of(unknown, size)
         if not len(ours):
             bounds.append(bounds[-1] if bounds else -np.inf)
             continue
         low, high = np.quantile(ours, LOST), np.quantile(others, 0.99) if len(others) else -np.inf
-        bounds.append(float(low if high >= low or not len(others) else (low + high) / 2))
+        bounds.append(float(low if high >= low or not len(others) else high + (low - high) / 4))
     return tuple(bounds)
 
 
