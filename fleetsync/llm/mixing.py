@@ -117,12 +117,8 @@ def mix(
     Each row is drawn by itself, so ids may repeat or be null.
     """
     _, drawn = _draws(documents, weights, share, most, doc_id, text, source)
-    own = documents[doc_id]
-    times = _drawn(own, _text_hash(own, documents[text]), F.col("_rate"), F.col("_seed"))
-    return (
-        documents.join(drawn, documents[source].eqNullSafe(drawn["_source"]))
-        .withColumn("_copies", times)
-        .where("_copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*[documents[c] for c in documents.columns])
-    )
+    rows = documents.select(F.struct("*").alias("document")).join(drawn, F.col("document")[source].eqNullSafe(F.col("_source")))
+    own = F.col("document")[doc_id]
+    times = _drawn(own, _text_hash(own, F.col("document")[text]), F.col("_rate"), F.col("_seed"))
+    # An empty list leaves a row out.
+    return rows.select("document", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("document.*")
