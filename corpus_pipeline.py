@@ -31,11 +31,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
     Rows are told apart by a number of their own, so ids may repeat or be null.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = minhash.near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    groups = minhash.near_duplicates(rows.select("row", "document.text"), doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -44,7 +44,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Adds the token ids of every document."""
+    """Adds the token ids of every document as ``ids``, and their number as ``n_tokens``, in place of columns of these names."""
     return docs.withColumn("ids", bpe.encode("text", bpe.read_ranks(vocabulary_file()))).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
