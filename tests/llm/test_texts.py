@@ -1,6 +1,5 @@
 """Encoding, page text, licences, languages, quality and fingerprints. All texts are made up for the tests."""
 
-import os
 import random
 
 import pytest

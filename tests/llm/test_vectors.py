@@ -3,11 +3,10 @@
 import hashlib
 import random
 from itertools import product
-from math import floor, isfinite
+from math import floor
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleetsync.llm import centroids, chat, vector_codes
 
