@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import EMPTY_FILTERS_HASH
+from ..operators.dedup import table_digest
 from ..operators.incremental import window_start_column
 from ..operators.versions import current_versions, version_counts
 from ..resources import RESOURCES, get_spec
@@ -167,8 +168,7 @@ def table_manifest(spark: SparkSession, base: str) -> DataFrame:
 def parquet_roundtrip(df: DataFrame, folder: str, codecs=("snappy", "gzip", "zstd", "lz4", "none")) -> DataFrame:
     """Writes ``df`` with each Parquet codec, reads all copies back and compares them as multisets.
 
-    Every distinct row is counted once for the original and once for each copy, in one pass; copies
-    are identical if all of their counts are the original's.
+    Every value of the original and of each copy is read and goes into the table's digest; no rows are shuffled.
     """
     spark, copies = df.sparkSession, []
     if df.isEmpty():
@@ -176,11 +176,9 @@ def parquet_roundtrip(df: DataFrame, folder: str, codecs=("snappy", "gzip", "zst
     for codec in codecs:
         save_parquet(df, f"{folder}/{codec}", codec)
         copies.append(spark.read.parquet(f"{folder}/{codec}"))
-    everything = _union([table.select(*df.columns, F.lit(i).alias("__copy")) for i, table in enumerate([df, *copies])])
-    counts = [F.count_if(F.col("__copy") == i).alias(f"__n{i}") for i in range(len(copies) + 1)]
-    rows = everything.groupBy(*df.columns).agg(*counts)
-    found = rows.agg(*[F.sum(f"__n{i}").alias(f"n{i}") for i in range(1, len(copies) + 1)], *[F.max(F.col(f"__n{i}") != F.col("__n0")).alias(f"off{i}") for i in range(1, len(copies) + 1)]).first()
-    report = [(codec, found[f"n{i}"], copy.dtypes == df.dtypes and not found[f"off{i}"]) for i, (codec, copy) in enumerate(zip(codecs, copies), 1)]
+    digests = [table_digest(table.select(*df.columns)).select(F.lit(i).alias("copy"), "*") for i, table in enumerate([df, *copies])]
+    original, *found = [tuple(row)[1:] for row in _union(digests).orderBy("copy").collect()]
+    report = [(codec, digest[0], copy.dtypes == df.dtypes and digest == original) for codec, copy, digest in zip(codecs, copies, found)]
     return spark.createDataFrame(report, "codec string, record_count bigint, identical boolean")
 
 

@@ -4,6 +4,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetsync.operators.dedup import table_digest
+from fleetsync.plans.stored import parquet_roundtrip
 from fleetsync.sources.tables import TableError, csv_scan, parquet_scan, publish, read_folders, read_manifest, split_folders
 
 SCHEMA = "odometer bigint, cost double, complaint string, cell_accepts_text boolean, last_change_date timestamp"
@@ -92,3 +94,21 @@ def test_rows_are_stored_in_order(spark, tmp_path):
     stored = [r["a"] for f in files for r in pq.ParquetFile(f).read().to_pylist()]
     key = {a: (w is None, w or start, place is not None, place or 0) for a, w, place in rows}
     assert [key[a] for a in stored] == sorted(key.values()) and sorted(stored) == list(range(400))
+
+
+def test_copies_are_compared_without_a_shuffle_of_rows(spark, tmp_path, capsys):
+    df = spark.createDataFrame([*ROWS, ROWS[0]], SCHEMA)
+    report = parquet_roundtrip(df, str(tmp_path / "copies"), ("gzip", "none")).collect()
+    assert [tuple(r) for r in report] == [("gzip", 4, True), ("none", 4, True)]
+    capsys.readouterr()
+    table_digest(df).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "SinglePartition" in exchanges[0]
+
+
+def test_digests_tell_tables_apart(spark):
+    digest = lambda rows: tuple(table_digest(spark.createDataFrame(rows, "a string, b string, n int").repartition(3)).first())
+    rows = [("x", None, 1), ("x", None, 1), ("y", "z", 2)]
+    assert digest(rows) == digest(rows[::-1])
+    for other in ([("x", None, 1), ("y", "z", 2), ("y", "z", 2)], [(None, "x", 1), ("x", None, 1), rows[2]], [*rows[:2], ("z", "y", 2)], [*rows[:2], ("y", "z", None)], rows[1:]):
+        assert digest(other) != digest(rows)
