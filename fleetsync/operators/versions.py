@@ -14,21 +14,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BITMAPS = 1024  # of 32,768 bits each
+
+
+def maybe_repeated(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Adds ``name``: true for rows whose ``key`` is null or has other rows, and for some that stand alone; false for the rest.
+
+    Only keys are shuffled. Those with several rows are marked in a filter of at most 4 MB, which goes to every
+    task. It fills up beyond some millions of them, and then marks more and more of the others too.
+    """
+    number = F.pmod(F.xxhash64(key), F.lit(BITMAPS * 32_768)) + 1
+    several = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("__n")).where("__n > 1").select(number.alias("__number"))
+    bits = several.groupBy(F.bitmap_bucket_number("__number").alias("__bitmap")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("__number")).alias("__bits"))
+    at = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1, F.lit(False))
+    rows = df.withColumn("__bitmap", F.bitmap_bucket_number(number)).join(F.broadcast(bits), "__bitmap", "left")
+    return rows.select(*df.columns, (F.col(key).isNull() | marked).alias(name))
+
+
 def current_versions(df: DataFrame, key: str, watermark: str = "last_change_date", repeats: bool = False) -> DataFrame:
     """Distinct rows carrying the latest watermark of their key.
 
     The latest watermark per key is a partial aggregate over two columns, joined
     back on the key, which adaptive execution broadcasts when small and splits
-    when skewed; no key's rows are gathered into one window partition. Only
-    current rows are compared for exact repeats. Reports that repeats can't change
-    pass ``repeats=True``, and then read no more columns than they use.
+    when skewed; no key's rows are gathered into one window partition. A row that is
+    alone with its key is current as it is, so only the others are joined and compared
+    for exact repeats. Reports that repeats can't change pass ``repeats=True``, and then
+    read no more columns than they use.
     """
+    if not repeats:
+        rows = maybe_repeated(df, key, "__repeated")
+        alone, others = rows.where("NOT __repeated").drop("__repeated"), rows.where("__repeated").drop("__repeated")
+        return alone.unionByName(current_versions(others, key, watermark, repeats=True).dropDuplicates())
     latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(watermark).alias("__latest"))
     keyed = df.where(F.col(key).isNotNull()).join(latest, key).where(
         F.col("__latest").isNull() | (F.col(watermark) == F.col("__latest"))
     )
-    current = keyed.select(*df.columns).unionByName(df.where(F.col(key).isNull()))
-    return current if repeats else current.dropDuplicates()
+    return keyed.select(*df.columns).unionByName(df.where(F.col(key).isNull()))
 
 
 def version_counts(df: DataFrame, key: str, watermark: str = "last_change_date") -> DataFrame:

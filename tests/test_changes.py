@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from fleetsync.operators.versions import current_versions
+from fleetsync.operators.versions import current_versions, maybe_repeated
 from fleetsync.plans.changes import rows_past_id, snapshot_diff
 from fleetsync.plans.fleet import vehicle_driver_status_frame
 from fleetsync.plans.maintenance import model_cost_per_distance_frame, repeat_repairs_frame
@@ -87,3 +87,14 @@ def test_current_versions_keep_ties_and_rows_without_key_or_date(spark):
     df = spark.createDataFrame(rows, "k string, last_change_date timestamp, n int")
     assert sorted(r.n for r in current_versions(df, "k").collect()) == [2, 3, 5, 6, 7]
     assert sorted(r.n for r in current_versions(df, "k", repeats=True).collect()) == [2, 2, 3, 5, 6, 7]
+
+
+def test_current_versions_shuffle_whole_only_rows_of_repeated_keys(spark, tmp_path):
+    # Key 1 has two versions, key 2 a repeated row; all other keys have one row, which never meets others.
+    rows = [(1, dt.datetime(2026, 1, 1), 0), (1, dt.datetime(2026, 1, 2), 1), (2, None, 2), (2, None, 2), (None, None, 3), (None, None, 3)]
+    rows += [(k, dt.datetime(2026, 1, 1), k) for k in range(10, 2_000)]
+    spark.createDataFrame(rows, "k int, last_change_date timestamp, n int").write.parquet(str(tmp_path / "t"))
+    df = spark.read.parquet(str(tmp_path / "t"))
+    marked = maybe_repeated(df, "k", "several")
+    assert {r.n for r in marked.where("several").collect()} >= {0, 1, 2, 3} and marked.where("several").count() < 20
+    assert sorted(r.n for r in current_versions(df, "k").collect()) == [1, 2, 3, *range(10, 2_000)]
