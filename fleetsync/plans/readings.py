@@ -154,6 +154,5 @@ def odometer_reading_anomalies_frame(odometer: DataFrame, lines: DataFrame) -> D
 def odometer_reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Odometer readings that look wrong against the vehicle's own reading history."""
     configure(spark)
-    return odometer_reading_anomalies_frame(
-        read_table(spark, base, "odometer"), current_maintenance_lines(read_table(spark, base, "maintenance_purchase_orders"))
-    )
+    lines = current_maintenance_lines(read_table(spark, base, "maintenance_purchase_orders"), repeats=True)  # equal readings count once anyway
+    return odometer_reading_anomalies_frame(read_table(spark, base, "odometer"), lines)

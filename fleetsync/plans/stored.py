@@ -26,9 +26,9 @@ def current_vehicles(vehicles: DataFrame, repeats: bool = False) -> DataFrame:
     return current_versions(vehicles, "lessor_vehicle_number", repeats=repeats)
 
 
-def current_maintenance_lines(lines: DataFrame) -> DataFrame:
-    """Latest version of each purchase-order line (ties kept, exact repeats once)."""
-    return current_versions(lines, "po_details_id")
+def current_maintenance_lines(lines: DataFrame, repeats: bool = False) -> DataFrame:
+    """Latest version of each purchase-order line (ties kept, exact repeats once unless ``repeats``)."""
+    return current_versions(lines, "po_details_id", repeats=repeats)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from fleetsync.plans.readings import odometer_reading_anomalies_frame
+from pyspark.sql import functions as F
+
+from fleetsync.plans.readings import odometer_reading_anomalies, odometer_reading_anomalies_frame
+from fleetsync.resources import get_spec
 
 
 def test_a_false_reading_is_flagged_and_its_neighbours_are_not(spark):
@@ -21,3 +24,15 @@ def test_a_false_reading_is_flagged_and_its_neighbours_are_not(spark):
     lines = spark.createDataFrame([], "lessor_vehicle_number string, repair_date timestamp, odometer bigint")
     got = {(r.lessor_vehicle_number, r.odometer, r.anomaly) for r in odometer_reading_anomalies_frame(odometer, lines).collect()}
     assert got == {("high", 91400, "jump"), ("low", 16, "drop"), ("last", 99000, "jump"), ("instant", 80000, "jump")}
+
+
+def test_anomalies_read_only_the_columns_they_use(spark, tmp_path, capsys):
+    for name in ("odometer", "maintenance_purchase_orders"):
+        spec = get_spec(name)
+        spark.range(2).select(*[F.lit(None).cast(spec.field(c).data_type).alias(c) for c in spec.columns]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = odometer_reading_anomalies(spark, str(tmp_path))
+    capsys.readouterr()
+    found.explain("formatted")
+    read = {line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema") and "po_details_id" in line}
+    assert read and all(line.count(":") <= 6 for line in read)
+    assert found.count() == 0
