@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 from fleetsync.plans.landing import LandedPulls
 from fleetsync.sources.pages import envelope_errors
 
@@ -113,3 +115,16 @@ def test_pages_of_other_resources_are_not_parsed(spark):
     lp = status(spark, [(1, page(1, [1], 1))])[4]
     other = LandedPulls(lp.pulls, lp.landed, ["contacts"])
     assert other.pages.count() == 0 and other.status().count() == 0
+
+
+def test_records_of_one_pull_are_shared_by_all_tasks(spark):
+    # One pull whose pages all lie in one file.
+    lp = status(spark, [(n, page(n, [n] * 50, 200)) for n in range(1, 201)])[4]
+    lp.pages = spark.read.parquet(*lp.pages.inputFiles()).coalesce(1).withColumn("resource", F.lit("odometer"))
+    setting = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few records would all go to one task
+    try:
+        shares = [r["count"] for r in lp.items.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", setting)
+    assert sum(shares) == 10_000 and len(shares) == 4 and max(shares) < 5_000
